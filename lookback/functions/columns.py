@@ -31,7 +31,7 @@ def epoch_millis(ts, dtype=None) -> Column:
     """
     c = _col(ts)
     if isinstance(dtype, TimestampNTZType):
-        micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
     else:
         micros = F.unix_micros(c)
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
@@ -40,7 +40,7 @@ def epoch_millis(ts, dtype=None) -> Column:
 def utc_wall_clock(ts) -> Column:
     """The UTC wall-clock time of an instant as ``timestamp_ntz``, whatever the session zone."""
     c = _col(ts)
-    return F.timestampadd("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def format_log_time(ts) -> Column:

@@ -48,3 +48,16 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run's output, under the shared checkpoint folder."""
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise ValueError(
+            "no output folder given and no checkpoint folder set; set spark.checkpoint.dir "
+            "(or SparkContext.setCheckpointDir) to a shared folder, or pass out_dir"
+        )
+    return f"{base.rstrip('/')}/lookback-runs/{name}-{uuid.uuid4().hex}"
