@@ -5,6 +5,7 @@ from lookback.functions.columns import (
     epoch_millis,
     fold_event_type,
     format_log_time,
+    hash_uniform,
     md5_uniform,
     parse_log_time,
     utc_wall_clock,
@@ -15,6 +16,7 @@ __all__ = [
     "epoch_millis",
     "fold_event_type",
     "format_log_time",
+    "hash_uniform",
     "md5_uniform",
     "parse_log_time",
     "utc_wall_clock",

@@ -84,6 +84,17 @@ def md5_uniform(*parts) -> Column:
     return (x + F.lit(0.5)) / F.lit(4294967296.0)
 
 
+def hash_uniform(*parts) -> Column:
+    """A uniform number in (0, 1) from the 64-bit xxHash of ``parts``.
+
+    The top 53 bits give ``(h + 0.5) / 2^53``. Like ``md5_uniform`` it depends
+    only on the values, not on partitioning or retries, and it is several
+    times cheaper to compute.
+    """
+    h = F.shiftrightunsigned(F.xxhash64(*[_col(p) for p in parts]), 11)
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
+
+
 def fold_event_type(event_type) -> Column:
     """Event type without white space or zero-width characters, in lower case."""
     c = _col(event_type)

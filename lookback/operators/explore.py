@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookback.functions import fold_event_type
-from lookback.operators.history import _history_rows, is_decision
+from lookback.operators.history import _history_rows, is_decision, rank_within_user
 from lookback.spec import LookbackSpec
 
 
@@ -229,10 +229,13 @@ def event_transition_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
         F.lit(True).alias("_anchor"),
     )
     seq = steps.unionByName(anchor_rows)
-    w = Window.partitionBy("user_id").orderBy("_anchor", "t_ms", "_dec", "event_type")
-    nxt = seq.select(
-        F.col("event_type").alias("from_type"),
-        F.lead("event_type").over(w).alias("to_type"),
-        F.lead("_anchor").over(w).alias("to_anchor"),
-    ).filter(F.col("to_type").isNotNull())
-    return nxt.groupBy("from_type", "to_type", "to_anchor").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    # Number every user's sequence without a per-user sort, then pair each
+    # step with the next one: an equi-join on (user, rank), unique keys.
+    order = [F.col("_anchor").asc(), F.col("t_ms").asc(), F.col("_dec").asc(), F.col("event_type").asc()]
+    ranked = rank_within_user(seq.select("user_id", "t_ms", "event_type", "_dec", "_anchor"), order, "_rank")
+    cur = ranked.select("user_id", "_rank", F.col("event_type").alias("from_type"))
+    nxt = ranked.select(
+        "user_id", (F.col("_rank") - 1).alias("_rank"), F.col("event_type").alias("to_type"), F.col("_anchor").alias("to_anchor")
+    )
+    pairs = cur.join(nxt, ["user_id", "_rank"])
+    return pairs.groupBy("from_type", "to_type", "to_anchor").agg(F.count(F.lit(1)).cast("long").alias("n"))

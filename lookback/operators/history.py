@@ -54,10 +54,44 @@ def recency_order(spec_or_types) -> list[Column]:
     return [F.col("t_ms").desc(), is_decision(spec_or_types).desc(), F.col("event_type").desc()]
 
 
+def rank_within_user(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number each user's rows 1, 2, 3, ... in ``order``, without sorting a user in one task.
+
+    The rows are range-partitioned on ``(user_id, *order)``, so a heavy user
+    spans several partitions, and numbered by position inside their
+    partition. A small table with one row per partition and user (first
+    position and row count) gives each user's offset in earlier partitions;
+    it joins back on ``(partition, user)``, a key no user dominates.
+    """
+    # An explicit partition count keeps adaptive execution from resizing the
+    # partitions, so both uses of ``with_pos`` below see the same partition ids
+    # (range bounds come from a deterministic sample).
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, F.col("user_id"), *order).sortWithinPartitions(F.col("user_id"), *order)
+    # The id holds the partition index in its upper bits and the position below them.
+    with_id = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    with_pos = with_id.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    ).drop("_mid")
+    spans = with_pos.groupBy("_pid", "user_id").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    before = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    return (
+        with_pos.join(offsets.select("_pid", "user_id", "_first", "_offset"), ["_pid", "user_id"])
+        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
+        .drop("_pid", "_pos", "_first", "_offset")
+    )
+
+
 def order_user_events(events: DataFrame, spec_or_types) -> DataFrame:
-    """Number each user's events 1, 2, 3, ... from newest to oldest (``recency_rank``)."""
-    w = Window.partitionBy("user_id").orderBy(*recency_order(spec_or_types))
-    return events.withColumn("recency_rank", F.row_number().over(w).cast("long"))
+    """Number each user's events 1, 2, 3, ... from newest to oldest (``recency_rank``).
+
+    Rows that still tie share user, time and type, so which takes which rank
+    does not show in the result.
+    """
+    return rank_within_user(events, recency_order(spec_or_types), "recency_rank")
 
 
 def _anchor_struct(df: DataFrame, spec_or_types) -> Column:
