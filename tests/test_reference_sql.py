@@ -1,5 +1,7 @@
 """Each job against its independent DuckDB formulation at sf0.01."""
 
+import os
+
 import pytest
 
 from lookback import spec_sql
@@ -55,11 +57,13 @@ CASES = {
 IGNORE_COLUMNS = {"history_before_decision": {"event_id"}, "kept_history": {"event_id"}}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, data_dir, tables, name):
+    folder = os.path.join(data_dir, tables)
     job, sql = CASES[name]
-    df = job(spark, sf001)
-    cols, expected = duck(sf001, sql)
+    df = job(spark, folder)
+    cols, expected = duck(folder, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     skip = IGNORE_COLUMNS.get(name, set())
     keep = [i for i, c in enumerate(cols) if c not in skip]
