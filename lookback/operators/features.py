@@ -87,9 +87,13 @@ def user_profiles(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     nothing kept get an empty map and an empty array; users without a
     decision also get null decision fields.
     """
+    from lookback import session
     from lookback.operators.history import anchors
 
-    sparse = _sparse(events, spec)
+    # Anchors and the bounded sparse history are computed once and reused
+    # by the totals, the timeline and the decision fields.
+    anchor_table = session.materialize(anchors(events, spec))
+    sparse = session.materialize(sparse_history(events, spec, anchor_table))
     totals = sparse.groupBy("user_id", "event_type").agg(
         F.sum("n").cast("long").alias("n"), exact_weight_sum("weight").alias("weight")
     )
@@ -115,7 +119,7 @@ def user_profiles(events: DataFrame, spec: LookbackSpec) -> DataFrame:
         per_user_cells.select("user_id", timeline.alias("timeline")), "user_id"
     )
     users = events.select("user_id").distinct()
-    decided = anchors(events, spec).select(
+    decided = anchor_table.select(
         "user_id", F.col("a_type").alias("decision_type"), F.col("a_ms").alias("decision_ms")
     )
     return (

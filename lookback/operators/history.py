@@ -160,9 +160,11 @@ def attach_anchors(events: DataFrame, anchor_table: DataFrame) -> DataFrame:
     return salted_events.join(salted_anchors.drop("_fan"), ["user_id", "_salt"]).drop("_salt", "_fan")
 
 
-def _history_rows(events: DataFrame, spec_or_types) -> DataFrame:
+def _history_rows(events: DataFrame, spec_or_types, anchor_table: DataFrame | None = None) -> DataFrame:
     """Events of deciding users at or before the anchor, anchor copies included."""
-    joined = attach_anchors(events, anchors(events, spec_or_types))
+    if anchor_table is None:
+        anchor_table = anchors(events, spec_or_types)
+    joined = attach_anchors(events, anchor_table)
     return joined.filter(F.col("t_ms") <= F.col("a_ms")).withColumn(
         "gap_ms", (F.col("a_ms") - F.col("t_ms")).cast("long")
     )
@@ -237,7 +239,7 @@ def exact_weight_sum(col: str | Column) -> Column:
     return F.sum(c.cast(WEIGHT_SUM_TYPE)).cast("double")
 
 
-def sparse_history(events: DataFrame, spec: LookbackSpec) -> DataFrame:
+def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFrame | None = None) -> DataFrame:
     """Per user, type and bucket: kept counts and weight sums, plus the timeline extent.
 
     Columns: ``user_id, decision_type, decision_ms, event_type, bucket, n,
@@ -250,7 +252,7 @@ def sparse_history(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     subtracting one from its own group (its weight is 0), so no row needs a
     unique id. At most ``types * (N + 3)`` groups per user leave a map task.
     """
-    hist = _history_rows(events, spec)
+    hist = _history_rows(events, spec, anchor_table)
     overflow = spec.last_kept_bucket + 1
     bucket = F.least(F.floor(F.col("gap_ms") / F.lit(spec.bucket_ms)), F.lit(overflow)).cast("long")
     anchor_like = ((F.col("t_ms") == F.col("a_ms")) & (F.col("event_type") == F.col("a_type"))).cast("int")
