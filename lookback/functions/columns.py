@@ -30,11 +30,15 @@ def epoch_millis(ts, dtype=None) -> Column:
     before 1970, where rounding down differs from truncation.
     """
     c = _col(ts)
-    if isinstance(dtype, TimestampNTZType):
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    else:
-        micros = F.unix_micros(c)
-    return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
+    if not isinstance(dtype, TimestampNTZType):
+        # unix_millis divides the microseconds with a floor, in exact integer arithmetic.
+        return F.unix_millis(c)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    whole = micros - F.pmod(micros, F.lit(1000))
+    return F.timestamp_diff(
+        "MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+        F.timestamp_add("MICROSECOND", whole, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
+    )
 
 
 def utc_wall_clock(ts) -> Column:
