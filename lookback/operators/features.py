@@ -14,10 +14,10 @@ from lookback.operators.history import exact_weight_sum, sparse_history
 from lookback.spec import LookbackSpec
 
 
-def _sparse(events_or_sparse: DataFrame, spec: LookbackSpec) -> DataFrame:
+def _sparse(events_or_sparse: DataFrame, spec: LookbackSpec, anchor_table: DataFrame | None = None) -> DataFrame:
     if "last_bucket" in events_or_sparse.columns and "bucket" in events_or_sparse.columns:
         return events_or_sparse
-    return sparse_history(events_or_sparse, spec)
+    return sparse_history(events_or_sparse, spec, anchor_table)
 
 
 def bucket_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
@@ -48,15 +48,17 @@ def _dense_counts(entries: str, last_bucket: str):
     )
 
 
-def analyze_decisions(events: DataFrame, spec: LookbackSpec) -> DataFrame:
+def analyze_decisions(events: DataFrame, spec: LookbackSpec, anchor_table: DataFrame | None = None) -> DataFrame:
     """The whole look-back in one aggregation.
 
     One row per user and event type with a kept event: ``n`` (kept events),
     ``weight`` (sum of age weights) and ``counts`` (kept events per bucket,
     buckets 0 to the user's ``last_bucket``, zero-filled). Totals and timeline
-    reports are projections of this frame.
+    reports are projections of this frame. ``anchor_table`` (from
+    ``history.anchors``) can be passed to share it between specs with the
+    same decision types.
     """
-    sparse = _sparse(events, spec)
+    sparse = _sparse(events, spec, anchor_table)
     return (
         sparse.groupBy("user_id", "event_type")
         .agg(
