@@ -45,9 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     result survives the loss of executors. Without a checkpoint folder the
     frame is returned as it is and recomputed where it is used.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    if getattr(df, "_lookback_materialized", False) or checkpoint_dir(df.sparkSession) is None:
         return df
-    return df.checkpoint(eager=True)
+    done = df.checkpoint(eager=True)
+    done._lookback_materialized = True
+    return done
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
