@@ -35,6 +35,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name: use a
+        # scratch folder of its own. On a cluster the folder must be configured.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lookback-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 
