@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookback.functions import fold_event_type
-from lookback.operators.history import _history_rows, is_decision, rank_within_user
+from lookback.operators.history import _history_rows, exact_weight_sum, is_decision, rank_within_user
 from lookback.spec import LookbackSpec
 
 
@@ -60,7 +60,7 @@ def churn_vs_renew_type_profile(latest: DataFrame, totals: DataFrame) -> DataFra
     deciders = latest.groupBy("decision_type").agg(F.count(F.lit(1)).alias("deciders"))
     joined = totals.join(latest.select("user_id", "decision_type"), "user_id")
     sums = joined.groupBy("decision_type", "event_type").agg(
-        F.count(F.lit(1)).alias("users_with"), F.sum("n").alias("_n"), F.sum("weight").alias("_w")
+        F.count(F.lit(1)).alias("users_with"), F.sum("n").alias("_n"), exact_weight_sum("weight").alias("_w")
     )
     return sums.join(F.broadcast(deciders), "decision_type").select(
         "decision_type",
@@ -109,7 +109,7 @@ def totals_by_market(totals: DataFrame, subscribers: DataFrame) -> DataFrame:
     return joined.groupBy("market_key", "event_type").agg(
         F.countDistinct("user_id").cast("long").alias("users"),
         F.sum("n").cast("long").alias("n"),
-        F.sum(F.col("weight").cast("decimal(38,12)")).cast("double").alias("weight"),
+        exact_weight_sum("weight").alias("weight"),
     )
 
 

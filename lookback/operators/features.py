@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookback.operators.history import exact_weight_sum, sparse_history
+from lookback.operators.history import sparse_history, summed_weight
 from lookback.spec import LookbackSpec
 
 
@@ -30,7 +30,7 @@ def event_weights(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     return (
         _sparse(events, spec)
         .groupBy("user_id", "event_type")
-        .agg(F.sum("n").cast("long").alias("n"), exact_weight_sum("weight").alias("weight"))
+        .agg(F.sum("n").cast("long").alias("n"), summed_weight().alias("weight"))
     )
 
 
@@ -63,7 +63,7 @@ def analyze_decisions(events: DataFrame, spec: LookbackSpec, anchor_table: DataF
         sparse.groupBy("user_id", "event_type")
         .agg(
             F.sum("n").cast("long").alias("n"),
-            exact_weight_sum("weight").alias("weight"),
+            summed_weight().alias("weight"),
             F.max("last_bucket").alias("last_bucket"),
             F.collect_list(F.struct(F.col("bucket"), F.col("n"))).alias("_entries"),
         )
@@ -97,7 +97,7 @@ def user_profiles(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     anchor_table = session.materialize(anchors(events, spec))
     sparse = session.materialize(sparse_history(events, spec, anchor_table))
     totals = sparse.groupBy("user_id", "event_type").agg(
-        F.sum("n").cast("long").alias("n"), exact_weight_sum("weight").alias("weight")
+        F.sum("n").cast("long").alias("n"), summed_weight().alias("weight")
     )
     per_user_totals = totals.groupBy("user_id").agg(
         F.map_from_entries(

@@ -1,12 +1,21 @@
 """Reference SQL (DuckDB) for totals, histograms, timelines and reports (spec_id 2)."""
 
-from lookback.operators.history_sql import EVENTS_CTE, LOOKBACK_PREFIX, SPEC_CTE
+from lookback.operators.history_sql import LOOKBACK_PREFIX
+
+
+def _exact_sum(x: str) -> str:
+    # The same exact integer split of each weight as the library's sums.
+    return (
+        f"((sum(floor({x} * 65536)::BIGINT)::DOUBLE"
+        f" + sum(floor(({x} * 65536 - floor({x} * 65536)) * 4294967296)::BIGINT)::DOUBLE / 4294967296.0)"
+        f" / 65536.0)"
+    )
 
 EVENT_COUNTS_SQL = LOOKBACK_PREFIX + """
 SELECT user_id, event_type, count(*)::BIGINT AS n FROM kept GROUP BY user_id, event_type"""
 
 EVENT_WEIGHTS_SQL = LOOKBACK_PREFIX + """
-SELECT user_id, event_type, count(*)::BIGINT AS n, sum(weight::DECIMAL(38,12))::DOUBLE AS weight
+SELECT user_id, event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight
 FROM kept GROUP BY user_id, event_type"""
 
 BUCKET_COUNTS_SQL = LOOKBACK_PREFIX + """
@@ -15,7 +24,7 @@ FROM kept GROUP BY user_id, event_type, bucket"""
 
 _DENSE = LOOKBACK_PREFIX + """,
 dense AS (
-  SELECT k.user_id, k.event_type, count(*)::BIGINT AS n, sum(weight::DECIMAL(38,12))::DOUBLE AS weight,
+  SELECT k.user_id, k.event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight,
          list_transform(range(0, max(x.last_bucket) + 1),
                         lambda i: list_count(list_filter(list(k.bucket), lambda b: b = i))::BIGINT) AS counts
   FROM kept k JOIN ext x ON k.user_id = x.user_id GROUP BY k.user_id, k.event_type)"""
@@ -44,17 +53,17 @@ SELECT a_type AS decision_type, event_type, bucket::BIGINT AS bucket, count(*)::
 FROM kept GROUP BY ALL"""
 
 TOP_USERS_BY_WEIGHT_SQL = LOOKBACK_PREFIX + """,
-tot AS (SELECT user_id, event_type, count(*)::BIGINT AS n, sum(weight::DECIMAL(38,12))::DOUBLE AS weight
+tot AS (SELECT user_id, event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight
         FROM kept GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY weight DESC, user_id ASC) AS rk FROM tot)
 SELECT event_type, rk::INTEGER AS rank, user_id, n, weight FROM ranked WHERE rk <= 10"""
 
 CHURN_VS_RENEW_TYPE_PROFILE_SQL = LOOKBACK_PREFIX + """,
-tot AS (SELECT user_id, event_type, count(*) AS n, sum(weight::DECIMAL(38,12))::DOUBLE AS weight
+tot AS (SELECT user_id, event_type, count(*) AS n, """ + _exact_sum("weight") + """ AS weight
         FROM kept GROUP BY ALL),
 dec AS (SELECT a_type AS decision_type, count(*) AS deciders FROM anchor GROUP BY 1)
 SELECT a.a_type AS decision_type, t.event_type, d.deciders::BIGINT AS deciders,
-       count(*)::BIGINT AS users_with, sum(t.n) / d.deciders AS mean_n, sum(t.weight) / d.deciders AS mean_weight
+       count(*)::BIGINT AS users_with, sum(t.n) / d.deciders AS mean_n, """ + _exact_sum("t.weight") + """ / d.deciders AS mean_weight
 FROM tot t JOIN anchor a ON t.user_id = a.user_id JOIN dec d ON d.decision_type = a.a_type
 GROUP BY a.a_type, t.event_type, d.deciders"""
 
@@ -64,9 +73,9 @@ SELECT s.plan, count(*)::BIGINT AS deciders, count(*) FILTER (WHERE a.a_type = '
 FROM anchor a JOIN subscribers s ON s.user_id = a.user_id GROUP BY s.plan"""
 
 TOTALS_BY_MARKET_SQL = LOOKBACK_PREFIX + """,
-tot AS (SELECT user_id, event_type, count(*) AS n, sum(weight::DECIMAL(38,12))::DOUBLE AS weight
+tot AS (SELECT user_id, event_type, count(*) AS n, """ + _exact_sum("weight") + """ AS weight
         FROM kept GROUP BY ALL)
 SELECT lower(regexp_replace(s.market, '^\\s+|\\s+$', '', 'g')) AS market_key, t.event_type,
        count(DISTINCT t.user_id)::BIGINT AS users, sum(t.n)::BIGINT AS n,
-       sum(t.weight::DECIMAL(38,12))::DOUBLE AS weight
+       """ + _exact_sum("t.weight") + """ AS weight
 FROM tot t JOIN subscribers s ON s.user_id = t.user_id GROUP BY ALL"""

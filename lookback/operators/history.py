@@ -226,24 +226,48 @@ def kept_history(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     )
 
 
-WEIGHT_SUM_TYPE = "decimal(38,12)"
+# Weights are summed as exact integers: each weight w is split into
+# hi = floor(w * 2^16) and lo = floor(frac(w * 2^16) * 2^32), both exact, and
+# the integer sums are turned back into one double with fixed operations.
+# The total does not depend on row order, partitioning or retries, and any
+# engine doing the same IEEE operations gets the same bits. Each row loses
+# less than 2^-48 of a millisecond.
+WEIGHT_SCALE = 65536.0
+FRACTION_SCALE = 4294967296.0
+PART_SUM_TYPE = "decimal(38,0)"
 
 
-def exact_weight_sum(col: str | Column) -> Column:
-    """Sum of weights that does not depend on row order or partitioning.
+def weight_parts(w: Column) -> tuple[Column, Column]:
+    """The two exact integer parts of a non-negative weight (see above)."""
+    scaled = w * F.lit(WEIGHT_SCALE)
+    hi = F.floor(scaled)
+    lo = F.floor((scaled - hi) * F.lit(FRACTION_SCALE))
+    return hi, lo
 
-    Each weight is fixed to 12 decimals and summed exactly as a decimal; the
-    total comes back as a double.
-    """
+
+def weight_from_parts(hi_sum: Column, lo_sum: Column) -> Column:
+    """One double from summed parts: ``(hi + lo / 2^32) / 2^16``."""
+    return (hi_sum.cast("double") + lo_sum.cast("double") / F.lit(FRACTION_SCALE)) / F.lit(WEIGHT_SCALE)
+
+
+def exact_weight_sum(col: str | Column) -> Column:
+    """Sum of weights that does not depend on row order or partitioning."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(WEIGHT_SUM_TYPE)).cast("double")
+    hi, lo = weight_parts(c)
+    return weight_from_parts(F.sum(hi.cast(PART_SUM_TYPE)), F.sum(lo.cast(PART_SUM_TYPE)))
+
+
+def summed_weight(hi_col: str = "_whi", lo_col: str = "_wlo") -> Column:
+    """Combine already split and partly summed weights (``sparse_history`` columns)."""
+    return weight_from_parts(F.sum(hi_col), F.sum(lo_col))
 
 
 def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFrame | None = None) -> DataFrame:
     """Per user, type and bucket: kept counts and weight sums, plus the timeline extent.
 
     Columns: ``user_id, decision_type, decision_ms, event_type, bucket, n,
-    weight, last_bucket``. Only buckets 0 to N + 1 with a kept row appear;
+    weight, last_bucket`` and the weight's exact integer parts ``_whi`` and
+    ``_wlo``, which later sums combine (``summed_weight``). Only buckets 0 to N + 1 with a kept row appear;
     ``last_bucket`` is ``min(N + 1, oldest history bucket)``, so a row past the
     horizon still lengthens the timeline.
 
@@ -257,6 +281,7 @@ def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFram
     bucket = F.least(F.floor(F.col("gap_ms") / F.lit(spec.bucket_ms)), F.lit(overflow)).cast("long")
     anchor_like = ((F.col("t_ms") == F.col("a_ms")) & (F.col("event_type") == F.col("a_type"))).cast("int")
     weight = F.when(bucket <= spec.last_kept_bucket, aging_weight("gap_ms", spec.aging_ms, spec.aging_rate))
+    hi, lo = weight_parts(F.coalesce(weight, F.lit(0.0)))
     grouped = (
         hist.select(
             "user_id",
@@ -265,12 +290,14 @@ def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFram
             "event_type",
             bucket.alias("bucket"),
             anchor_like.alias("_anchor"),
-            weight.cast(WEIGHT_SUM_TYPE).alias("_w"),
+            hi.alias("_hi"),
+            lo.alias("_lo"),
         )
         .groupBy("user_id", "decision_type", "decision_ms", "event_type", "bucket")
         .agg(
             (F.count(F.lit(1)) - F.max("_anchor")).alias("n"),
-            F.sum("_w").alias("_wsum"),
+            F.sum(F.col("_hi").cast(PART_SUM_TYPE)).alias("_whi"),
+            F.sum(F.col("_lo").cast(PART_SUM_TYPE)).alias("_wlo"),
         )
         .filter(F.col("n") > 0)
     )
@@ -278,8 +305,7 @@ def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFram
     return (
         grouped.withColumn("last_bucket", F.least(F.max("bucket").over(per_user), F.lit(spec.last_kept_bucket)))
         .filter(F.col("bucket") <= spec.last_kept_bucket)
-        .withColumn("weight", F.coalesce(F.col("_wsum"), F.lit(0)).cast("double"))
-        .drop("_wsum")
+        .withColumn("weight", weight_from_parts(F.col("_whi"), F.col("_wlo")))
     )
 
 

@@ -55,6 +55,8 @@ def _close(a, b, rel):
     if ta == "f" or tb == "f":
         if xa is None or xb is None:
             return xa is None and xb is None
+        if rel == 0:
+            return float(xa) == float(xb)
         return math.isclose(float(xa), float(xb), rel_tol=rel, abs_tol=1e-9)
     if ta == "l" and tb == "l":
         return len(xa) == len(xb) and all(_close(p, q, rel) for p, q in zip(xa, xb))

@@ -69,4 +69,5 @@ def test_matches_reference_sql(spark, data_dir, tables, name):
     keep = [i for i, c in enumerate(cols) if c not in skip]
     got = [tuple(r[i] for i in keep) for r in df.collect()]
     exp = [tuple(r[i] for i in keep) for r in expected]
-    assert_same_rows(got, exp)
+    # Weight sums are exact, so every value must agree to the last bit.
+    assert_same_rows(got, exp, rel=0)
