@@ -22,13 +22,15 @@ BUCKET_COUNTS_SQL = LOOKBACK_PREFIX + """
 SELECT user_id, event_type, bucket::BIGINT AS bucket, count(*)::BIGINT AS n
 FROM kept GROUP BY user_id, event_type, bucket"""
 
-_DENSE = LOOKBACK_PREFIX + """,
+DENSE_CTE = """
 dense AS (
   SELECT k.user_id, k.event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight,
          list_transform(range(0, max(x.last_bucket) + 1),
                         lambda i: list_count(list_filter(list(k.bucket), lambda b: b = i))::BIGINT) AS counts
   FROM kept k JOIN ext x ON k.user_id = x.user_id GROUP BY k.user_id, k.event_type)"""
 
+_DENSE = LOOKBACK_PREFIX + "," + DENSE_CTE
+
 DENSE_TIMELINE_SQL = _DENSE + """
 SELECT user_id, event_type, counts FROM dense"""
 
@@ -79,3 +81,45 @@ SELECT lower(regexp_replace(s.market, '^\\s+|\\s+$', '', 'g')) AS market_key, t.
        count(DISTINCT t.user_id)::BIGINT AS users, sum(t.n)::BIGINT AS n,
        """ + _exact_sum("t.weight") + """ AS weight
 FROM tot t JOIN subscribers s ON s.user_id = t.user_id GROUP BY ALL"""
+
+PREVIEW_PROFILES_SQL = LOOKBACK_PREFIX + """,
+first_users AS (SELECT DISTINCT user_id FROM ev ORDER BY user_id LIMIT 100)
+SELECT user_id, event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight
+FROM kept WHERE user_id IN (SELECT user_id FROM first_users) GROUP BY user_id, event_type"""
+
+USER_SAMPLE_REPORT_SQL = LOOKBACK_PREFIX + """
+SELECT user_id, event_type, count(*)::BIGINT AS n, """ + _exact_sum("weight") + """ AS weight
+FROM kept WHERE ('0x' || substr(md5(user_id), 1, 8))::UBIGINT < 0.01 * 4294967296
+GROUP BY user_id, event_type"""
+
+ANALYZE_ALL_SPECS_SQL = """
+WITH spec AS (
+  SELECT spec_id, list_filter(string_split(decision_types, ','), lambda x: x <> '') AS d,
+         bucket_seconds * 1000 AS w, num_intervals AS nn, aging_seconds * 1000 AS u,
+         coalesce(aging_rate, 0.65) AS r
+  FROM analysis_specs
+  WHERE bucket_seconds > 0 AND num_intervals >= 0 AND aging_seconds > 0
+    AND len(list_filter(string_split(decision_types, ','), lambda x: x <> '')) > 0),
+ev AS (
+  SELECT s.spec_id, e.event_id, e.user_id, e.event_type, epoch_us(e.ts) // 1000 AS t_ms,
+         list_contains(s.d, e.event_type) AS is_dec
+  FROM user_events e, spec s
+  WHERE e.user_id IS NOT NULL AND e.ts IS NOT NULL AND e.event_type IS NOT NULL),
+mt AS (SELECT spec_id, user_id, max(t_ms) AS a_ms FROM ev WHERE is_dec GROUP BY spec_id, user_id),
+anchor AS (
+  SELECT mt.spec_id, mt.user_id, mt.a_ms, max(ev.event_type) AS a_type
+  FROM mt JOIN ev ON ev.spec_id = mt.spec_id AND ev.user_id = mt.user_id AND ev.t_ms = mt.a_ms AND ev.is_dec
+  GROUP BY mt.spec_id, mt.user_id, mt.a_ms),
+hrows AS (
+  SELECT e.*, a.a_ms, a.a_type, a.a_ms - e.t_ms AS gap_ms,
+         (e.t_ms = a.a_ms AND e.event_type = a.a_type) AS is_a,
+         row_number() OVER (PARTITION BY e.spec_id, e.user_id, e.t_ms, e.event_type ORDER BY e.event_id DESC) AS rn
+  FROM ev e JOIN anchor a ON e.spec_id = a.spec_id AND e.user_id = a.user_id WHERE e.t_ms <= a.a_ms),
+hist AS (SELECT h.*, s.w, s.nn, s.u, s.r FROM hrows h JOIN spec s ON s.spec_id = h.spec_id WHERE NOT (is_a AND rn = 1)),
+kept AS (
+  SELECT hist.*, gap_ms / (1 + r * floor(gap_ms / u)) AS weight FROM hist WHERE gap_ms // w <= nn + 1),
+ext AS (SELECT spec_id, user_id, least(max(gap_ms) // max(w), max(nn) + 1) AS last_bucket FROM hist GROUP BY spec_id, user_id)
+SELECT k.spec_id, k.user_id, k.event_type, count(*)::BIGINT AS n, """ + _exact_sum("k.weight") + """ AS weight,
+       (max(x.last_bucket) + 1)::BIGINT AS timeline_length
+FROM kept k JOIN ext x ON x.spec_id = k.spec_id AND x.user_id = k.user_id
+GROUP BY k.spec_id, k.user_id, k.event_type"""

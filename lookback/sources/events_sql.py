@@ -42,3 +42,12 @@ FROM user_events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS
 APPROX_HEAVY_USERS_SQL = """
 WITH u AS (SELECT user_id, count(*) AS n FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT user_id, n::BIGINT AS n_est FROM u WHERE n >= 0.01 * (SELECT sum(n) FROM u)"""
+
+EVENT_TYPE_VARIANTS_SQL = """
+WITH t AS (
+  SELECT event_type,
+         lower(regexp_replace(regexp_replace(event_type, '[\\s\\p{Z}\\x{0B}\\x{85}]', '', 'g'),
+                              '[\\x{200B}\\x{200C}\\x{200D}\\x{2060}\\x{FEFF}]', '', 'g')) AS folded
+  FROM user_events WHERE event_type IS NOT NULL)
+SELECT folded, list_sort(list(DISTINCT event_type)) AS variants, count(*)::BIGINT AS n_rows
+FROM t GROUP BY folded HAVING count(DISTINCT event_type) >= 2"""

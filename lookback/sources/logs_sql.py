@@ -1,10 +1,12 @@
 """Reference SQL (DuckDB) for the log-line parsers."""
 
-_PARTS = """
+def parts_cte(source: str) -> str:
+    """CTEs ``lines``, ``parsed`` and ``timed`` over a query yielding file_name, line_no, value."""
+    return """
 lines AS (
-  SELECT file_name, line_no, value, string_split(value, ',') AS f FROM event_lines),
+  SELECT file_name, line_no, value, string_split(value, ',') AS f FROM ({source})),
 parsed AS (
-  SELECT *, regexp_extract(f[2], '^(\\d{1,2})/(\\d{1,2})/(\\d{1,4}) (\\d{1,2}):(\\d{1,2}):(\\d{1,2})$',
+  SELECT *, regexp_extract(f[2], '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{1,4}}) (\\d{{1,2}}):(\\d{{1,2}}):(\\d{{1,2}})$',
                            ['mo', 'd', 'y', 'h', 'mi', 's']) AS p
   FROM lines),
 timed AS (
@@ -14,7 +16,10 @@ timed AS (
               AND p.d::INT BETWEEN 1 AND day(last_day(make_date(p.y::INT, p.mo::INT, 1)))
          THEN timezone('UTC', make_timestamp(p.y::INT, p.mo::INT, p.d::INT, p.h::INT, p.mi::INT, p.s::INT::DOUBLE))
     END AS ts
-  FROM parsed)"""
+  FROM parsed)""".format(source=source)
+
+
+_PARTS = parts_cte("SELECT file_name, line_no, value FROM event_lines")
 
 SPLIT_EVENT_FIELDS_SQL = "WITH " + _PARTS + """
 SELECT file_name, line_no, f[1] AS user_id, f[2] AS time_text, f[3] AS event_type, f[4] AS payload

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lookback import spec_sql
-from lookback.operators import features_sql, history_sql
+from lookback.operators import features_sql, history_sql, synthetic_sql
 from lookback.plans import jobs
 from lookback.sources import events_sql, logs_sql
 
@@ -51,6 +51,11 @@ CASES = {
     "churn_vs_renew_type_profile": (jobs.churn_vs_renew_type_profile, features_sql.CHURN_VS_RENEW_TYPE_PROFILE_SQL),
     "churn_share_by_plan": (jobs.churn_share_by_plan, features_sql.CHURN_SHARE_BY_PLAN_SQL),
     "totals_by_market": (jobs.totals_by_market, features_sql.TOTALS_BY_MARKET_SQL),
+    "preview_profiles": (jobs.preview_profiles, features_sql.PREVIEW_PROFILES_SQL),
+    "user_sample_report": (jobs.user_sample_report, features_sql.USER_SAMPLE_REPORT_SQL),
+    "analyze_all_specs": (jobs.analyze_all_specs, features_sql.ANALYZE_ALL_SPECS_SQL),
+    "event_type_variants": (jobs.event_type_variants, events_sql.EVENT_TYPE_VARIANTS_SQL),
+    "label_outcomes": (jobs.label_outcomes, synthetic_sql.LABEL_OUTCOMES_SQL),
 }
 
 # Rows tied with the anchor are interchangeable, so the anchor copy's event id is open.
