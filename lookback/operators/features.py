@@ -40,11 +40,16 @@ def event_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
 
 
 def _dense_counts(entries: str, last_bucket: str):
-    # entries: array<struct<bucket, n>> with distinct buckets
-    m = F.map_from_entries(F.col(entries))
-    return F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col(last_bucket)),
-        lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0).cast("long")),
+    """Scatter ``array<struct<bucket, n>>`` (distinct buckets) into a zero-filled array.
+
+    One pass over the few kept buckets, each adding its count at its index;
+    no per-bucket lookup structure is built.
+    """
+    zeros = F.array_repeat(F.lit(0).cast("long"), (F.col(last_bucket) + 1).cast("int"))
+    return F.aggregate(
+        F.col(entries),
+        zeros,
+        lambda acc, e: F.transform(acc, lambda x, j: F.when(j == e["bucket"], x + e["n"]).otherwise(x)),
     )
 
 

@@ -48,13 +48,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, so the
-    result survives the loss of executors. Without a checkpoint folder the
-    frame is returned as it is and recomputed where it is used.
+    The frame is written as a Parquet table in the session's shared
+    checkpoint folder and read back, so the result survives the loss of
+    executors, is computed by a single columnar write (a reliable RDD
+    checkpoint would compute it twice and serialize rows), and later plans
+    see its real size. Without a checkpoint folder the frame is returned as
+    it is and recomputed where it is used.
     """
-    if getattr(df, "_lookback_materialized", False) or checkpoint_dir(df.sparkSession) is None:
+    import uuid
+
+    if getattr(df, "_lookback_materialized", False):
+        return df
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    done = df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/lookback-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    done = df.sparkSession.read.parquet(path)
     done._lookback_materialized = True
     return done
 
