@@ -17,10 +17,13 @@ from lookback.spec import LookbackSpec
 
 def decision_type_mix(latest: DataFrame) -> DataFrame:
     """``decision_type, users, share``: how many users' latest decision has each type."""
-    counts = latest.groupBy("decision_type").agg(F.count(F.lit(1)).alias("users"))
-    # One row per decision type: the global window sees a handful of rows.
-    total = F.sum("users").over(Window.partitionBy())
-    return counts.select("decision_type", F.col("users").cast("long"), (F.col("users") / total).alias("share"))
+    # One row per decision type: the rows are few, and their total is one number.
+    counts = latest.groupBy("decision_type").agg(F.count(F.lit(1)).alias("users")).collect()
+    total = sum(r["users"] for r in counts)
+    return latest.sparkSession.createDataFrame(
+        [(r["decision_type"], r["users"], r["users"] / total) for r in counts],
+        "decision_type string, users bigint, share double",
+    )
 
 
 def users_without_decision(events: DataFrame, spec_or_types) -> DataFrame:

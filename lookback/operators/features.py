@@ -146,13 +146,11 @@ def stage_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     """One row: ``n_events, n_users, n_timeline_rows, n_totals_rows`` of a run."""
     read = events.agg(
         F.count(F.lit(1)).alias("n_events"), F.countDistinct("user_id").alias("n_users")
-    )
-    result = analyze_decisions(events, spec).agg(F.count(F.lit(1)).alias("_rows"))
-    return read.crossJoin(result).select(
-        F.col("n_events").cast("long"),
-        F.col("n_users").cast("long"),
-        F.col("_rows").cast("long").alias("n_timeline_rows"),
-        F.col("_rows").cast("long").alias("n_totals_rows"),
+    ).first()
+    rows = analyze_decisions(events, spec).count()
+    return events.sparkSession.createDataFrame(
+        [(read["n_events"], read["n_users"], rows, rows)],
+        "n_events bigint, n_users bigint, n_timeline_rows bigint, n_totals_rows bigint",
     )
 
 

@@ -87,16 +87,9 @@ def validate_event_table(events: DataFrame, fail_on_nulls: bool = False) -> Data
         .agg(F.count(F.lit(1)).alias("_c"))
         .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_row"))
     )
-    both = flags.crossJoin(repeated)
+    counts = {**flags.first().asDict(), **repeated.first().asDict()}
     names = ["null_user_id", "null_ts", "null_event_type", "repeated_row", "arrived_before_event"]
-    out = both.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("problem"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("n")) for n in names])).alias("p")
-    ).select("p.problem", "p.n")
-    if fail_on_nulls:
-        out = out.filter(
-            F.when(
-                F.col("problem").startswith("null_") & (F.col("n") > 0),
-                F.raise_error(F.lit("event table has rows with a null user, time or type")),
-            ).otherwise(F.lit(True))
-        )
-    return out
+    rows = [(n, int(counts[n] or 0)) for n in names]
+    if fail_on_nulls and any(v for n, v in rows if n.startswith("null_")):
+        raise ValueError(f"event table has rows with a null user, time or type: {dict(rows)}")
+    return events.sparkSession.createDataFrame(rows, "problem string, n bigint")
