@@ -139,7 +139,7 @@ def attach_anchors(events: DataFrame, anchor_table: DataFrame) -> DataFrame:
     spark = events.sparkSession
     anchor_table = session.materialize(anchor_table)
     max_broadcast = session.conf_int(spark, session.BROADCAST_ROWS_KEY, session.DEFAULT_BROADCAST_ROWS)
-    if anchor_table.count() <= max_broadcast:
+    if session.row_count(anchor_table) <= max_broadcast:
         return events.join(F.broadcast(anchor_table), "user_id")
 
     per_task = session.conf_int(spark, session.HEAVY_USER_ROWS_KEY, session.DEFAULT_HEAVY_USER_ROWS)

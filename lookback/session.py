@@ -62,13 +62,25 @@ def materialize(df: DataFrame) -> DataFrame:
     base = checkpoint_dir(df.sparkSession)
     if base is None:
         return df
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
     path = f"{base.rstrip('/')}/lookback-tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    # The row count is gathered during the write, so knowing it costs no job.
+    observed = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     done = df.sparkSession.read.parquet(path)
     done._lookback_materialized = True
+    done._lookback_rows = observed.get["rows"]
     return done
 
 
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``; free for frames returned by ``materialize``."""
+    known = getattr(df, "_lookback_rows", None)
+    return int(known) if known is not None else df.count()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's output, under the shared checkpoint folder."""
     import uuid
