@@ -59,11 +59,12 @@ def parse_log_time(text) -> Column:
     hour 0-23, minute and second 0-59. The year is literal: ``26`` is year 26.
     """
     c = _col(text)
-    parts = [F.regexp_extract(c, LOG_TIME_PATTERN, i) for i in range(1, 7)]
-    month, day, year, hour, minute, second = [p.cast("int") for p in parts]
+    # One match validates the shape; the six numbers are then split on the separators.
+    parts = F.split(c, "[/ :]", 6)
+    month, day, year, hour, minute, second = [F.get(parts, i).cast("int") for i in range(6)]
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    well_formed = c.rlike(LOG_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(well_formed, ts)
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(c.rlike(LOG_TIME_PATTERN), F.when(in_range, ts))
 
 
 def aging_weight(gap_ms, aging_ms: int, rate: float) -> Column:

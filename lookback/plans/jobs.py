@@ -86,24 +86,27 @@ def ingest_log_to_table(spark, folder, out_dir: str | None = None):
 def ingest_lines(lines: DataFrame, target: str) -> dict:
     """Write ``<target>/events`` (partitioned by ``event_date``) and ``<target>/quarantine``.
 
-    The lines are parsed once (checkpointed) and split into the two outputs,
-    so every line lands in exactly one. A rerun replaces both outputs.
-    Returns the counts of read, kept and quarantined lines.
+    Each line is classified by the same expression in both writes, so every
+    line lands in exactly one output; parsing twice is cheaper than storing
+    a copy of all lines. Counts are observed during the writes. A rerun
+    replaces both outputs. Returns the counts of read, kept and quarantined
+    lines.
     """
-    classified = session.materialize(logs.classify_lines(lines))
+    from pyspark.sql import Observation
+
+    classified = logs.classify_lines(lines)
     good = classified.filter(F.col("reason").isNull()).select(
         *[c for c in lines.columns if c != "value"], "user_id", "ts", "event_type", "payload",
         F.to_date(utc_wall_clock("ts")).alias("event_date"),
     )
     bad = classified.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    good.write.mode("overwrite").partitionBy("event_date").parquet(f"{target}/events")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    stats = classified.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"),
-        F.count(F.col("reason")).alias("quarantined"),
-    ).first()
-    return stats.asDict()
+    kept, quarantined = Observation("kept_lines"), Observation("quarantined_lines")
+    good.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("overwrite").partitionBy("event_date").parquet(
+        f"{target}/events"
+    )
+    bad.observe(quarantined, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{target}/quarantine")
+    n_kept, n_bad = kept.get["n"], quarantined.get["n"]
+    return {"read": n_kept + n_bad, "kept": n_kept, "quarantined": n_bad}
 
 
 def render_event_log(spark, folder, out_dir: str | None = None):
