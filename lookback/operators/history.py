@@ -126,10 +126,12 @@ def latest_decision(events: DataFrame, spec_or_types) -> DataFrame:
 
 
 def attach_anchors(events: DataFrame, anchor_table: DataFrame) -> DataFrame:
-    """Inner-join every event to its user's anchor without a skewed task.
+    """Inner-join every event to its user's row of ``anchor_table`` without a skewed task.
 
-    The anchor table (one row per deciding user) is checkpointed and counted.
-    Up to ``lookback.anchors.broadcastRows`` rows it is broadcast, and the
+    ``anchor_table`` has one row per user: the anchors, or any per-user table
+    (a list of users selects their events). It is materialized in the
+    checkpoint folder, its size observed on the way. Up to
+    ``lookback.anchors.broadcastRows`` rows it is broadcast, and the
     event scan joins it map-side with no shuffle of the events at all. Beyond
     that, the events shuffle on ``(user_id, salt)``: users with more than
     ``lookback.anchors.heavyUserRows`` rows get ``ceil(rows / limit)`` salts,
@@ -150,7 +152,7 @@ def attach_anchors(events: DataFrame, anchor_table: DataFrame) -> DataFrame:
         )
     )
     fan = F.coalesce(F.col("_fan"), F.lit(1))
-    salt_source = [F.col(c) for c in ("t_ms", "event_type", "event_id", "payload") if c in events.columns]
+    salt_source = [F.col(c) for c in ("t_ms", "ts", "event_type", "event_id", "payload") if c in events.columns]
     salted_events = events.join(F.broadcast(heavy), "user_id", "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*salt_source), fan).cast("int")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lookback import session
 from lookback.operators import features
+from lookback.operators.history import attach_anchors
 from lookback.sources import events as event_source
 from lookback.spec import LookbackSpec
 
@@ -46,8 +47,8 @@ def merge_profiles(raw_events: DataFrame, spec: LookbackSpec, table: str, since,
         .select("user_id")
         .distinct()
     )
-    touched = session.materialize(touched)
-    their_rows = raw_events.join(touched, "user_id", "left_semi")
+    # The touched users' rows, joined without a skewed task for a heavy user.
+    their_rows = attach_anchors(raw_events, touched)
     events = event_source.normalize_event_table(their_rows, "drop")
     fresh = features.user_profiles(events, spec)
     kept = previous.join(touched, "user_id", "left_anti")

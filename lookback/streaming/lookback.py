@@ -72,8 +72,12 @@ def start_decision_reports(
         touched = written.select("ub", "user_id").distinct().persist()
         try:
             everything = spark.read.parquet(store).filter(F.col("batch") <= batch_id)
-            # Join on the bucket first so only the touched users' buckets are read.
-            theirs = everything.join(touched, ["ub", "user_id"], "left_semi")
+            # Only the touched users' buckets are read; their rows are joined
+            # without a skewed task for a heavy user.
+            ubs = [r["ub"] for r in touched.select("ub").distinct().collect()]
+            theirs = history.attach_anchors(
+                everything.filter(F.col("ub").isin(ubs)), touched.select("user_id")
+            ).drop("ub", "batch")
             events = event_source.normalize_event_table(theirs, "drop")
             result = features.analyze_decisions(events, spec).persist()
             try:
