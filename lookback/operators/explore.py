@@ -242,3 +242,26 @@ def event_transition_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     )
     pairs = cur.join(nxt, ["user_id", "_rank"])
     return pairs.groupBy("from_type", "to_type", "to_anchor").agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def decision_cohort_timeline(sparse: DataFrame) -> DataFrame:
+    """``cohort_week, decision_type, event_type, bucket, n, users``.
+
+    The population timeline split by the UTC calendar week (starting Monday)
+    of each user's anchor, to see whether pre-decision behavior shifts over
+    time.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    week = F.date_trunc("week", F.timestamp_add("MILLISECOND", F.col("decision_ms"), epoch)).cast("date")
+    return sparse.groupBy(week.alias("cohort_week"), "decision_type", "event_type", "bucket").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias("users")
+    )
+
+
+def spec_sensitivity(all_specs: DataFrame) -> DataFrame:
+    """``spec_id, event_type, users, n, weight``: how the totals of each type move across specs."""
+    return all_specs.groupBy("spec_id", "event_type").agg(
+        F.countDistinct("user_id").cast("long").alias("users"),
+        F.sum("n").cast("long").alias("n"),
+        exact_weight_sum("weight").alias("weight"),
+    )

@@ -123,3 +123,14 @@ SELECT k.spec_id, k.user_id, k.event_type, count(*)::BIGINT AS n, """ + _exact_s
        (max(x.last_bucket) + 1)::BIGINT AS timeline_length
 FROM kept k JOIN ext x ON x.spec_id = k.spec_id AND x.user_id = k.user_id
 GROUP BY k.spec_id, k.user_id, k.event_type"""
+
+DECISION_COHORT_TIMELINE_SQL = LOOKBACK_PREFIX + """
+SELECT CAST(date_trunc('week', make_timestamp(a_ms * 1000)) AS DATE) AS cohort_week, a_type AS decision_type,
+       event_type, bucket::BIGINT AS bucket, count(*)::BIGINT AS n, count(DISTINCT user_id)::BIGINT AS users
+FROM kept GROUP BY ALL"""
+
+SPEC_SENSITIVITY_SQL = """
+WITH t AS (""" + ANALYZE_ALL_SPECS_SQL + """)
+SELECT spec_id, event_type, count(DISTINCT user_id)::BIGINT AS users, sum(n)::BIGINT AS n,
+       """ + _exact_sum("weight") + """ AS weight
+FROM t GROUP BY spec_id, event_type"""

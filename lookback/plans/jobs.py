@@ -393,3 +393,13 @@ def churn_classifier(spark, folder, spec_id=DEFAULT_SPEC_ID):
 
 def user_timeline_clusters(spark, folder, spec_id=DEFAULT_SPEC_ID, k: int = 4):
     return models.user_timeline_clusters(_feature_table(spark, folder, spec_id), k)
+
+
+def decision_cohort_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    return explore.decision_cohort_timeline(history.sparse_history(_events(spark, folder), _spec(spark, folder, spec_id)))
+
+
+def spec_sensitivity(spark, folder):
+    return explore.spec_sensitivity(
+        analyze.analyze_all_specs(_table(spark, folder, "user_events"), _table(spark, folder, "analysis_specs"))
+    )

@@ -56,6 +56,8 @@ CASES = {
     "analyze_all_specs": (jobs.analyze_all_specs, features_sql.ANALYZE_ALL_SPECS_SQL),
     "event_type_variants": (jobs.event_type_variants, events_sql.EVENT_TYPE_VARIANTS_SQL),
     "label_outcomes": (jobs.label_outcomes, synthetic_sql.LABEL_OUTCOMES_SQL),
+    "decision_cohort_timeline": (jobs.decision_cohort_timeline, features_sql.DECISION_COHORT_TIMELINE_SQL),
+    "spec_sensitivity": (jobs.spec_sensitivity, features_sql.SPEC_SENSITIVITY_SQL),
 }
 
 # Rows tied with the anchor are interchangeable, so the anchor copy's event id is open.
