@@ -1,6 +1,8 @@
 """Totals, histograms, timelines and profiles built from the sparse history.
 
-All of these start from ``history.sparse_history``, which has already been
+Each operator takes an event table, or the output of
+``history.sparse_history`` when several of them share one computed history.
+All of these start from that sparse history, which has already been
 reduced to at most ``types * (N + 2)`` rows per user, so the collections
 built here (maps and arrays per user and type) have a bounded size.
 """
