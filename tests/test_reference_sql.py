@@ -60,8 +60,9 @@ CASES = {
     "spec_sensitivity": (jobs.spec_sensitivity, features_sql.SPEC_SENSITIVITY_SQL),
 }
 
-# Rows tied with the anchor are interchangeable, so the anchor copy's event id is open.
-IGNORE_COLUMNS = {"history_before_decision": {"event_id"}, "kept_history": {"event_id"}}
+# Which of several identical anchor rows is the anchor is open; both formulations
+# take the one with the largest event id, so even event ids must agree.
+IGNORE_COLUMNS: dict[str, set[str]] = {}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
