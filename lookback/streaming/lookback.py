@@ -58,26 +58,32 @@ def start_decision_reports(
     """Maintain ``<out_dir>/totals`` and ``<out_dir>/timeline`` from a stream of raw events.
 
     ``<out_dir>/store`` holds the well-formed rows, partitioned by ``ub`` (user
-    bucket) and ``batch``. A replayed batch overwrites its own store folder
-    and result versions, so restarts neither lose nor double-count rows.
+    bucket) and then ``batch``. A replayed batch overwrites its own store
+    folders and result versions, so restarts neither lose nor double-count
+    rows.
     """
     store = f"{out_dir}/store"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = event_source.require_well_formed(batch, "drop").select(
-            "event_id", "user_id", "ts", "event_type", "payload", tables.user_bucket("user_id", buckets).alias("ub")
+            "event_id", "user_id", "ts", "event_type", "payload",
+            tables.user_bucket("user_id", buckets).alias("ub"), F.lit(batch_id).alias("batch"),
         )
-        rows.write.mode("overwrite").partitionBy("ub").parquet(f"{store}/batch={batch_id}")
-        written = spark.read.parquet(f"{store}/batch={batch_id}")
-        touched = written.select("ub", "user_id").distinct().persist()
+        # Laid out as ub=<bucket>/batch=<id>; a replayed batch replaces exactly its own folders.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ub", "batch").parquet(store)
+        touched = rows.select("ub", "user_id").distinct().persist()
         try:
-            everything = spark.read.parquet(store).filter(F.col("batch") <= batch_id)
-            # Only the touched users' buckets are read; their rows are joined
-            # without a skewed task for a heavy user.
-            ubs = [r["ub"] for r in touched.select("ub").distinct().collect()]
-            theirs = history.attach_anchors(
-                everything.filter(F.col("ub").isin(ubs)), touched.select("user_id")
-            ).drop("ub", "batch")
+            ubs = sorted(r["ub"] for r in touched.select("ub").distinct().collect())
+            if not ubs:
+                return
+            # Only the touched buckets' folders are listed and read; the users'
+            # rows are then joined without a skewed task for a heavy user.
+            everything = (
+                spark.read.option("basePath", store)
+                .parquet(*[f"{store}/ub={u}" for u in ubs])
+                .filter(F.col("batch") <= batch_id)
+            )
+            theirs = history.attach_anchors(everything, touched.select("user_id")).drop("ub", "batch")
             events = event_source.normalize_event_table(theirs, "drop")
             result = features.analyze_decisions(events, spec).persist()
             try:
