@@ -10,6 +10,7 @@ from lookback.sources import events as event_source
 from lookback.sources import logs
 from lookback.spec import LookbackSpec
 
+# The built-in three-user sample: times on one day and each user's event types in that order.
 SAMPLE_TIMES = ["9:00:00", "9:03:00", "9:06:00", "9:10:00", "9:11:00", "9:13:00",
                 "9:15:00", "9:20:00", "9:23:00", "9:24:00", "9:26:00", "9:25:00"]
 SAMPLE_TYPES = {
@@ -73,6 +74,7 @@ def test_sample_with_ten_intervals_and_text(spark):
 
 
 ORIGIN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+# Made up for the test: one user per edge case, times in seconds after ORIGIN.
 EDGE_EVENTS = [
     ("none", 0, "Call"),
     ("only", 0, "Churn"), ("only", 5, "Call"),
@@ -139,6 +141,7 @@ def test_row_level_history_drops_exactly_one_anchor(spark):
     assert tie.decision_type == "Renew"
 
 
+# Made-up log lines for the test, each with whether it should parse.
 PARSE_CASES = [
     ("1,12/01/2014 09:00:00,Call,x", True),
     ("1,12/01/14 9:00:00,Call,x", True),
@@ -177,6 +180,7 @@ def test_quarantine_reasons(spark):
 def test_fail_mode_raises(spark):
     with pytest.raises(Exception):
         logs.events_from_lines(spark, ["1,12/01/2014 09:00:00,Call"], "fail").collect()
+    # Made up for the test: a row without a user.
     raw = spark.createDataFrame([(1, None, ORIGIN, "Call", None)], "event_id long, user_id string, ts timestamp, event_type string, payload string")
     with pytest.raises(Exception):
         event_source.normalize_event_table(raw, "fail").collect()

@@ -60,6 +60,7 @@ def test_estimates_within_their_bounds(spark, sf001):
 
 
 def test_publication_guard(spark):
+    # Made up for the test: a negative weight and timelines of different lengths.
     totals = spark.createDataFrame([("u", "A", 2, 1.0), ("u", "B", 1, -1.0)], "user_id string, event_type string, n long, weight double")
     timeline = spark.createDataFrame([("u", "A", [1, 1]), ("u", "B", [1])], "user_id string, event_type string, counts array<long>")
     check = reports.report_consistency_check(totals, timeline).first()
