@@ -37,18 +37,22 @@ def _events(spark, folder, keep=()) -> DataFrame:
 # ---- parameters and input rules ---------------------------------------------------------------
 
 def validate_specs(spark, folder):
+    """Check every parameter set of analysis_specs and list what is wrong with it."""
     return spec_mod.validate_specs(_table(spark, folder, "analysis_specs"))
 
 
 def validate_event_table(spark, folder, fail_on_nulls: bool = False):
+    """Count the event-table rows breaking each input rule; optionally fail on nulls."""
     return event_source.validate_event_table(_table(spark, folder, "user_events"), fail_on_nulls)
 
 
 def normalize_event_table(spark, folder):
+    """The event table in the look-back's schema, with millisecond times and malformed rows dropped."""
     return _events(spark, folder)
 
 
 def dedupe_events(spark, folder, out_dir: str | None = None):
+    """Write the event table with one row per collector event id and return it."""
     result = event_source.dedupe_events(_table(spark, folder, "user_events"))
     target = out_dir or session.fresh_dir(spark, "dedupe_events")
     result.write.mode("overwrite").parquet(target)
@@ -56,21 +60,25 @@ def dedupe_events(spark, folder, out_dir: str | None = None):
 
 
 def duplicate_event_audit(spark, folder):
+    """Event ids delivered more than once, with their number of copies."""
     return event_source.duplicate_event_audit(_table(spark, folder, "user_events"))
 
 
 # ---- text logs ----------------------------------------------------------------------------------
 
 def split_event_fields(spark, folder):
+    """Split every log line into user, time text, type and payload; short lines are dropped."""
     return logs.split_event_fields(_table(spark, folder, "event_lines"), "drop")
 
 
 def parse_event_time(spark, folder):
+    """Split log lines with their time strictly parsed; malformed lines are dropped."""
     lines = _table(spark, folder, "event_lines")
     return logs.parse_event_time(logs.split_event_fields(lines, "drop"), "drop")
 
 
 def quarantine_malformed_lines(spark, folder):
+    """Every malformed log line with the reason it cannot be parsed."""
     return logs.quarantine_malformed_lines(_table(spark, folder, "event_lines"))
 
 
@@ -110,6 +118,7 @@ def ingest_lines(lines: DataFrame, target: str) -> dict:
 
 
 def render_event_log(spark, folder, out_dir: str | None = None):
+    """Write the event table as log lines and return them with their event ids."""
     rendered = logs.render_event_log(_table(spark, folder, "user_events"))
     target = out_dir or session.fresh_dir(spark, "render_event_log")
     rendered = session.materialize(rendered)
@@ -120,72 +129,88 @@ def render_event_log(spark, folder, out_dir: str | None = None):
 # ---- decisions and history ------------------------------------------------------------------
 
 def flag_decisions(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Whether each event is a decision of the spec."""
     raw = _table(spark, folder, "user_events")
     return history.flag_decisions(raw, _spec(spark, folder, spec_id)).select("event_id", "is_decision")
 
 
 def order_user_events(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Each user's events numbered from newest to oldest."""
     ranked = history.order_user_events(_events(spark, folder), _spec(spark, folder, spec_id))
     return ranked.select("user_id", "t_ms", "event_type", "recency_rank")
 
 
 def latest_decision(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Each deciding user's anchor: the latest decision and its type."""
     return history.latest_decision(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def history_before_decision(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Every event at or before each user's anchor, with its gap, without a horizon."""
     hist = history.history_before_decision(_events(spark, folder), _spec(spark, folder, spec_id))
     return hist.select("event_id", "user_id", "event_type", "decision_type", "decision_ms", "gap_ms")
 
 
 def kept_history(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The history inside the horizon, with gap, bucket and age weight per row."""
     kept = history.kept_history(_events(spark, folder), _spec(spark, folder, spec_id))
     return kept.select("event_id", "user_id", "event_type", "decision_type", "gap_ms", "bucket", "weight")
 
 
 def timeline_extent(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """How many buckets each user's timeline spans."""
     return history.timeline_extent(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 # ---- totals, timelines and profiles ---------------------------------------------------------
 
 def event_counts(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Kept events per user and type."""
     return features.event_counts(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def event_weights(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The totals report: kept events and their summed age weights per user and type."""
     return features.event_weights(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def bucket_counts(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Kept events per user, type and bucket (sparse)."""
     return features.bucket_counts(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def dense_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The timeline report: zero-filled kept counts per bucket for each user and type."""
     return features.dense_timeline(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def user_profiles(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """One nested profile per user: totals by type and per-bucket counts."""
     return features.user_profiles(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def stage_counts(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Row counts of one look-back run."""
     return features.stage_counts(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def preview_profiles(spark, folder, spec_id=DEFAULT_SPEC_ID, n: int = 100):
+    """The totals of the first users by id, as a quick look at a run."""
     return features.preview_profiles(user_profiles(spark, folder, spec_id), n)
 
 
 def format_totals(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The totals report as text lines."""
     return reports.format_totals(event_weights(spark, folder, spec_id))
 
 
 def format_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The timeline report as text lines."""
     return reports.format_timeline(dense_timeline(spark, folder, spec_id))
 
 
 def analyze_event_table(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | None = None, on_malformed="drop"):
+    """The whole look-back over the event table, written as typed tables and text reports."""
     target = out_dir or session.fresh_dir(spark, "analyze_event_table")
     return analyze.analyze_event_table(
         _table(spark, folder, "user_events"), _spec(spark, folder, spec_id), target, on_malformed
@@ -199,16 +224,19 @@ def _written_reports(spark, folder, spec_id):
 
 
 def parse_totals_report(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """A written totals text report read back into typed rows."""
     target = _written_reports(spark, folder, spec_id)
     return reports.parse_totals_report(spark, f"{target}/{reports.TOTALS_DIR}")
 
 
 def parse_timeline_report(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """A written timeline text report read back into typed rows."""
     target = _written_reports(spark, folder, spec_id)
     return reports.parse_timeline_report(spark, f"{target}/{reports.TIMELINE_DIR}")
 
 
 def report_consistency_check(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Cross-checks of a written pair of reports before they are published."""
     target = _written_reports(spark, folder, spec_id)
     totals = spark.read.parquet(f"{target}/totals")
     timeline = spark.read.parquet(f"{target}/timeline")
@@ -216,11 +244,13 @@ def report_consistency_check(spark, folder, spec_id=DEFAULT_SPEC_ID):
 
 
 def analyze_all_specs(spark, folder, out_dir: str | None = None):
+    """The look-back once per valid spec, all totals together, each spec's reports written."""
     target = out_dir or session.fresh_dir(spark, "analyze_all_specs")
     return analyze.analyze_all_specs(_table(spark, folder, "user_events"), _table(spark, folder, "analysis_specs"), target)
 
 
 def user_sample_report(spark, folder, spec_id=DEFAULT_SPEC_ID, fraction: float = 0.01):
+    """Totals for a reproducible md5-chosen sample of users."""
     events = _events(spark, folder).filter(explore.sampled_users("user_id", fraction))
     return features.event_weights(events, _spec(spark, folder, spec_id))
 
@@ -228,19 +258,23 @@ def user_sample_report(spark, folder, spec_id=DEFAULT_SPEC_ID, fraction: float =
 # ---- populations and joins ------------------------------------------------------------------
 
 def decision_type_mix(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """How many users' anchor has each decision type, and its share."""
     return explore.decision_type_mix(latest_decision(spark, folder, spec_id))
 
 
 def users_without_decision(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Users with events but no decision at all."""
     events = _events(spark, folder, keep=("ts",))
     return explore.users_without_decision(events, _spec(spark, folder, spec_id))
 
 
 def decisions_per_user(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Per deciding user: number, kinds and time span of their decisions."""
     return explore.decisions_per_user(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def churn_vs_renew_type_profile(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Average kept counts and weights per decider, by anchor type and event type."""
     events, spec = _events(spark, folder), _spec(spark, folder, spec_id)
     return explore.churn_vs_renew_type_profile(
         history.latest_decision(events, spec), features.event_weights(events, spec)
@@ -248,62 +282,76 @@ def churn_vs_renew_type_profile(spark, folder, spec_id=DEFAULT_SPEC_ID):
 
 
 def population_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Kept counts summed over users by anchor type, event type and bucket."""
     return explore.population_timeline(history.sparse_history(_events(spark, folder), _spec(spark, folder, spec_id)))
 
 
 def churn_share_by_plan(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Deciders and churn share per tariff plan of the subscriber table."""
     return explore.churn_share_by_plan(latest_decision(spark, folder, spec_id), _table(spark, folder, "subscribers"))
 
 
 def totals_by_market(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Totals summed per folded sales market and event type."""
     return explore.totals_by_market(event_weights(spark, folder, spec_id), _table(spark, folder, "subscribers"))
 
 
 def top_users_by_weight(spark, folder, spec_id=DEFAULT_SPEC_ID, k: int = 10):
+    """The heaviest users by look-back weight for each event type."""
     return explore.top_users_by_weight(event_weights(spark, folder, spec_id), k)
 
 
 def event_type_catalog(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Every event type as written, with row and user counts and whether it is a decision."""
     return explore.event_type_catalog(_table(spark, folder, "user_events"), _spec(spark, folder, spec_id))
 
 
 def event_type_variants(spark, folder):
+    """Event types that differ only in case, white space or invisible characters."""
     return explore.event_type_variants(_table(spark, folder, "user_events"))
 
 
 def late_arrival_profile(spark, folder):
+    """How late events reach the collector, per event type."""
     return explore.late_arrival_profile(_table(spark, folder, "user_events"))
 
 
 def user_activity_span(spark, folder):
+    """Per user: events, event types and the period they cover."""
     return explore.user_activity_span(_events(spark, folder, keep=("ts",)))
 
 
 def event_transition_counts(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Counts of which event type follows which, up to and into the anchor."""
     return explore.event_transition_counts(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 def pre_decision_silence(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Per deciding user: history size and the gap of the last event before the decision."""
     return explore.pre_decision_silence(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
 # ---- estimates ----------------------------------------------------------------------------------
 
 def approx_distinct_users_per_type(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Estimated distinct users per event type in the look-back window."""
     return approx.approx_distinct_users_per_type(bucket_counts(spark, folder, spec_id))
 
 
 def approx_gap_quantiles(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Estimated median, 90th and 99th percentile gaps per event type."""
     return approx.approx_gap_quantiles(kept_history(spark, folder, spec_id))
 
 
 def approx_heavy_users(spark, folder):
+    """Users holding at least one percent of all rows."""
     return approx.approx_heavy_users(_table(spark, folder, "user_events"))
 
 
 # ---- models -------------------------------------------------------------------------------------
 
 def churn_naive_bayes(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | None = None):
+    """A naive Bayes churn model on kept counts, saved as tables, and every decider's score."""
     events, spec = _events(spark, folder), _spec(spark, folder, spec_id)
     latest = session.materialize(history.latest_decision(events, spec))
     counts = session.materialize(features.event_counts(events, spec))
@@ -317,6 +365,7 @@ def churn_naive_bayes(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | Non
 
 
 def churn_absorption_probability(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Per event type, the chance that a user in it ends in each decision."""
     transitions = event_transition_counts(spark, folder, spec_id)
     return models.absorption_probabilities(transitions, ("Churn", "Renew"))
 
@@ -327,15 +376,18 @@ SYNTH_E, SYNTH_S, SYNTH_SEED = 500, 100, 7
 
 
 def label_outcomes(spark, folder):
+    """One Churn or Renew decision row per subscriber."""
     return synthetic.label_outcomes(_table(spark, folder, "subscribers"))
 
 
 def backfill_event_times(spark, folder, events_per_user: int = SYNTH_E, seed: int = SYNTH_SEED):
+    """Synthetic history times walking back from each decision."""
     outcomes = synthetic.label_outcomes(_table(spark, folder, "subscribers"))
     return synthetic.backfill_event_times(outcomes, events_per_user, seed)
 
 
 def draw_event_types(spark, folder, events_per_user: int = SYNTH_E, drift_start: int = SYNTH_S, seed: int = SYNTH_SEED):
+    """Synthetic history event types, drifting for churners."""
     outcomes = synthetic.label_outcomes(_table(spark, folder, "subscribers"))
     times = synthetic.backfill_event_times(outcomes, events_per_user, seed)
     labelled = times.join(outcomes.select("user_id", F.col("event_type").alias("outcome")), "user_id")
@@ -347,6 +399,7 @@ def draw_event_types(spark, folder, events_per_user: int = SYNTH_E, drift_start:
 
 def synthesize_event_log(spark, folder, out_dir: str | None = None, events_per_user: int = SYNTH_E,
                          drift_start: int = SYNTH_S, seed: int = SYNTH_SEED):
+    """A labelled synthetic event log written as text lines, and its rows."""
     rows = synthetic.synthesize_event_log(
         _table(spark, folder, "subscribers"), _table(spark, folder, "type_weights"),
         None, events_per_user, drift_start, seed,
@@ -359,6 +412,7 @@ def synthesize_event_log(spark, folder, out_dir: str | None = None, events_per_u
 
 def synthetic_type_share_by_depth(spark, folder, events_per_user: int = SYNTH_E, drift_start: int = SYNTH_S,
                                   seed: int = SYNTH_SEED):
+    """Type shares of a synthetic log by outcome and depth band."""
     rows = synthetic.synthesize_event_log(
         _table(spark, folder, "subscribers"), _table(spark, folder, "type_weights"),
         None, events_per_user, drift_start, seed,
@@ -388,18 +442,22 @@ def _feature_table(spark, folder, spec_id):
 
 
 def churn_classifier(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """A logistic-regression churn model on the totals, scoring every decider."""
     return models.churn_classifier(_feature_table(spark, folder, spec_id))
 
 
 def user_timeline_clusters(spark, folder, spec_id=DEFAULT_SPEC_ID, k: int = 4):
+    """Deciders grouped by the shape of their pre-decision timelines."""
     return models.user_timeline_clusters(_feature_table(spark, folder, spec_id), k)
 
 
 def decision_cohort_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """The population timeline split by the calendar week of the anchor."""
     return explore.decision_cohort_timeline(history.sparse_history(_events(spark, folder), _spec(spark, folder, spec_id)))
 
 
 def spec_sensitivity(spark, folder):
+    """Per spec and event type, how the totals move across specs."""
     return explore.spec_sensitivity(
         analyze.analyze_all_specs(_table(spark, folder, "user_events"), _table(spark, folder, "analysis_specs"))
     )
