@@ -52,8 +52,8 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint folder and read back, so the result survives the loss of
     executors, is computed by a single columnar write (a reliable RDD
     checkpoint would compute it twice and serialize rows), and later plans
-    see its real size. Without a checkpoint folder the frame is returned as
-    it is and recomputed where it is used.
+    see its real size. A cluster session without a checkpoint folder is an
+    error. Pass the result to ``discard`` once nothing needs it any more.
     """
     import uuid
 
@@ -61,7 +61,10 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     base = checkpoint_dir(df.sparkSession)
     if base is None:
-        return df
+        raise ValueError(
+            "no folder for intermediate tables; set spark.checkpoint.dir (or "
+            "SparkContext.setCheckpointDir) to a folder that all executors share"
+        )
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
@@ -71,10 +74,20 @@ def materialize(df: DataFrame) -> DataFrame:
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     done = df.sparkSession.read.parquet(path)
     done._lookback_materialized = True
+    done._lookback_path = path
     done._lookback_rows = observed.get["rows"]
     return done
 
 
+def discard(*frames: DataFrame) -> None:
+    """Delete the tables that ``materialize`` stored for these frames in this run."""
+    for df in frames:
+        path = df.__dict__.pop("_lookback_path", None)
+        if path is not None:
+            where = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
+
+
 def row_count(df: DataFrame) -> int:
     """Rows of ``df``; free for frames returned by ``materialize``."""
     known = getattr(df, "_lookback_rows", None)
