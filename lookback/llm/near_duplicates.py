@@ -7,8 +7,9 @@ can change a group, without comparing all pairs:
 1. One fixed order of all shingles, rare ones first. Linked sets must share one of their first
    few shingles, so an inverted index over those is enough. Rarity comes from a table of counts
    whose size is fixed; any table gives right results, a good one keeps index lists short.
-2. Index lists are sorted by set size. Neighbours in a list are compared first. Sets found similar
-   form classes, and a set takes over the class of its similar set as its answer.
+2. Index lists are sorted by set size. Each set is first compared with a few sets that it
+   meets most often, in several turns. Sets found similar form classes, and a set takes over the class of its similar set
+   as its answer.
 3. Only sets of different classes are still open. Lists are cut into blocks of similar set sizes,
    blocks out of reach are skipped, and so are entries whose position in the set leaves too few
    shingles to reach the threshold.
@@ -29,12 +30,17 @@ from pyspark.sql.window import Window
 
 from lookback.llm.components import connected_components
 from lookback.llm.words import SPACED, Words, chunks, shingles
-from lookback.session import materialize
+from lookback.session import discard, materialize, row_count
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Slots of the shared count table: 4 MB, whatever the input.
 COUNT_BITS = 20
+#: How many neighbours a set looks at in each of its lists, turn by turn. Few sets are still on their
+#: own in the second turn. All other pairs follow where they can still matter.
+REACH = (1, 16)
+#: Text hashes that are broadcast at most, at 8 bytes each.
+BROADCAST_KEYS = 4_000_000
 _REST = np.uint64(64 - COUNT_BITS)
 
 
@@ -122,8 +128,9 @@ def _reachable(a: str, b: str, percent: int) -> str:
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of text hashes whose sets reach the similarity, compared in full."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    found = texts.join(wanted, "key", "leftsemi").groupBy("key").agg(F.first("text").alias("text"))
+    wanted = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    few = row_count(wanted) <= BROADCAST_KEYS  # beyond that, the texts are shuffled to their keys
+    found = texts.join(F.broadcast(wanted) if few else wanted, "key", "leftsemi").dropDuplicates(["key"])
     found = materialize(found)
     both = pairs.join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a").join(
         found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"
@@ -144,7 +151,34 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                     keep.append(shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(compare, "a long, b long")
+    linked = materialize(both.mapInArrow(compare, "a long, b long"))
+    discard(wanted, found)
+    return linked
+
+
+def _with_labels(index: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """Index entries with ``label``, the class of their set; a set without links is its own class."""
+    if classes is None:
+        return index.withColumn("label", F.col("key"))
+    known = index.join(classes.withColumnRenamed("node", "key"), "key", "left")
+    return known.withColumn("label", F.coalesce("label", "key"))
+
+
+def _partners(entries: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): for each set, sets of other classes that stand beside it in its lists.
+
+    Each list is put into an order of its own, so a set has other neighbours in every list. Those it
+    meets most often are the likeliest to be similar.
+    """
+    shuffled = Window.partitionBy("token").orderBy(F.xxhash64("token", "key", F.lit(turn)))
+    pairs = entries.select("token", "key", F.struct("n", "key", "pos", "label").alias("x"))
+    reach = REACH[turn]
+    pairs = pairs.withColumn("beside", F.collect_list("x").over(shuffled.rowsBetween(-reach, -1)))
+    pairs = pairs.select("x", F.explode(F.expr("filter(beside, y -> y.label <> x.label)")).alias("y"))
+    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).where(_reachable("x", "y", percent))
+    pairs = pairs.groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(F.count("*").alias("lists"))
+    likeliest = Window.partitionBy("b").orderBy(F.desc("lists"), "a")
+    return pairs.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= 16 * reach).select("a", "b")
 
 
 def _members(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -158,21 +192,25 @@ def _members(docs: DataFrame, size: int, percent: int) -> DataFrame:
     in_list = Window.partitionBy("token").orderBy("n", "key")
     index = (
         _index(filled, rank, size, percent)
-        .withColumn("before", F.lag(F.struct("key", "n", "pos")).over(in_list))
+        .withColumn("before", F.lag("key").over(in_list))
         .withColumn("after", F.lead("key").over(in_list))
-        .where("(before is not null or after is not null) and not (before.key <=> key)")
+        .where("(before is not null or after is not null) and not (before <=> key)")
     )
-    index = materialize(index.drop("after"))
-
-    near = index.alias("y").where("before is not null").where(_reachable("before", "y", percent))
-    near = materialize(near.select(F.col("before.key").alias("a"), F.col("key").alias("b")).distinct())
-    links = materialize(_links(near, filled, size, percent))
-    classes = materialize(connected_components(links))
+    index = materialize(index.drop("before", "after"))
+
+    links = classes = tried = None
+    for turn in range(len(REACH)):
+        entries = _with_labels(index, classes)
+        pairs = _partners(entries, turn, percent)
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        found = _links(pairs, filled, size, percent)
+        tried = pairs if tried is None else tried.union(pairs)
+        links = found if links is None else links.union(found)
+        classes = materialize(connected_components(links))
 
     # What is still open: sets of different classes in the same list, in blocks of similar size.
-    entries = index.drop("before").join(classes.withColumnRenamed("node", "key"), "key", "left")
-    entries = entries.withColumn("label", F.coalesce("label", "key"))
-    entries = materialize(entries.withColumn("block", F.floor(F.log("n") / math.log(100 / percent)).cast("int")))
+    entries = _with_labels(index, classes).withColumn("block", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
+    entries = materialize(entries)
     mixed = entries.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     entries = entries.join(mixed.select("token"), "token", "leftsemi")
     smaller = entries.withColumn("block", F.explode(F.array("block", F.col("block") + 1))).alias("x")
@@ -183,7 +221,7 @@ def _members(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .distinct()
     )
-    open_pairs = materialize(open_pairs.join(near, ["a", "b"], "left_anti"))
+    open_pairs = materialize(open_pairs.join(tried, ["a", "b"], "left_anti"))
     classes = connected_components(links.union(_links(open_pairs, filled, size, percent)))
 
     members = (
