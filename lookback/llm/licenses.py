@@ -62,11 +62,11 @@ def _bands(window: Column) -> Column:
 
 
 def _meetings(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, meet): the distinct band values of all overlapping windows of ``runs``."""
+    """(keys, meet): the band values of all overlapping windows of ``runs``."""
     width = WINDOW_WORDS - RUN_WORDS + 1
     starts = F.sequence(F.lit(1), F.greatest(F.size("runs") - width + 1, F.lit(1)))
     windows = texts.select(*keys, F.explode(F.transform(starts, lambda i: F.slice("runs", i, width))).alias("window"))
-    return windows.select(*keys, F.explode(_bands(F.col("window"))).alias("meet")).distinct()
+    return windows.select(*keys, F.explode(_bands(F.col("window"))).alias("meet"))
 
 
 def _templates(docs: DataFrame, templates: dict[str, list[str]]) -> DataFrame:
@@ -87,7 +87,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     # Stored before each step that looks at every word, or Spark would split the text anew for each.
     likely = materialize(likely.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words")))
     likely = materialize(likely.select("row", "doc_id", _runs(F.col("words")).alias("runs")))
-    index = _meetings(known, "license", "notice")
+    index = _meetings(known, "license", "notice").distinct()
     met = _meetings(likely, "row").join(F.broadcast(index), "meet").select("row", "license", "notice").distinct()
     wanted = known.select("license", "notice", F.array_distinct("runs").alias("wanted"))
     return (
