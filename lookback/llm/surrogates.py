@@ -22,7 +22,7 @@ _EDGE, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 #: What is found, in order of preference where two kinds could start at one place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "token": _EDGE + r"(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36})" + _END,
+    "token": _EDGE + r"(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36})" + _END,
     "iban": _EDGE + r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _END,
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "card": _EDGE + r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
@@ -34,6 +34,8 @@ PATTERNS = {
     "woman": _EDGE + rf"(?:{WOMEN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Every match of a pattern holds one of these, which are much quicker to look for.
+_SIGNS = rf"[@0-9]|AKIA|gh[a-z]_|(?:{MEN}|{WOMEN})[. ]"
 
 #: Syllables of made-up names, and the endings that mark them as a man's or a woman's.
 SYLLABLES = {"latin": "ba be da de fa ga ka la le li lo ma me mi na ne ni ra re ri ro sa se ta te ti va ve vi za".split(),
@@ -127,7 +129,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(_ANY), 0)
     docs = docs.drop("n_replaced")
     names = docs.columns
-    touched = docs.where(F.col("text").rlike(_ANY)).withColumn("__found", found)
+    personal = F.when(F.col("text").rlike(_SIGNS), F.col("text").rlike(_ANY)).otherwise(False)
+    touched = docs.where(personal).withColumn("__found", found)
     mentions = materialize(touched.select(F.xxhash64("text").alias("__text"), F.explode(F.array_distinct("__found")).alias("value")).distinct())
     known = stand_ins(mentions.select("value").distinct(), key)
     maps = mentions.join(known, "value").groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("__map"))
@@ -138,5 +141,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     done = touched.withColumn("__text", F.xxhash64("text")).join(maps, "__text")
     done = done.withColumn("text", F.array_join(replaced, "")).withColumn("n_replaced", F.size("__found").cast("long"))
-    rest = docs.where(~F.coalesce(F.col("text").rlike(_ANY), F.lit(False))).withColumn("n_replaced", F.lit(0).cast("long"))
+    rest = docs.where(~personal).withColumn("n_replaced", F.lit(0).cast("long"))
     return rest.unionByName(done.select(*names, "n_replaced"))
