@@ -57,7 +57,7 @@ def _runs(words: Column) -> Column:
 
 def _bands(window: Column) -> Column:
     """The MinHash value of a window in every band."""
-    least = [F.array_min(F.transform(window, lambda x, b=band: F.xxhash64(x, F.lit(b)))) for band in range(BANDS)]
+    least = [F.array_min(F.transform(window, lambda x: F.xxhash64(x, F.lit(band)))) for band in range(BANDS)]
     return F.array(*[F.struct(F.lit(band).alias("band"), x.alias("least")) for band, x in enumerate(least)])
 
 
