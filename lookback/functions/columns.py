@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 
 # Month/day/year, one space, hour:minute:second; each part one or two digits,
 # the year one to four digits read literally, nothing before or after.
-LOG_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{1,4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+LOG_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{1,4}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 # Characters removed when folding event types: zero-width space, zero-width
 # non-joiner, zero-width joiner, word joiner and the byte-order mark.
@@ -49,7 +49,9 @@ def utc_wall_clock(ts) -> Column:
 
 def format_log_time(ts) -> Column:
     """``MM/dd/yyyy HH:mm:ss`` in UTC with the fraction of a second cut off."""
-    return F.date_format(utc_wall_clock(ts), "MM/dd/yyyy HH:mm:ss")
+    # date_format would read the wall clock in the session zone, where some times do not exist.
+    text = utc_wall_clock(ts).cast("string")
+    return F.regexp_replace(text, r"^(\S+)-(\d\d)-(\d\d) (\d\d:\d\d:\d\d).*$", "$2/$3/$1 $4")
 
 
 def parse_log_time(text) -> Column:

@@ -63,9 +63,8 @@ def rank_within_user(df: DataFrame, order: list[Column], name: str = "rank") ->
     position and row count) gives each user's offset in earlier partitions;
     it joins back on ``(partition, user)``, a key no user dominates.
     """
-    # An explicit partition count keeps adaptive execution from resizing the
-    # partitions, so both uses of ``with_pos`` below see the same partition ids
-    # (range bounds come from a deterministic sample).
+    # The positions are stored once: range bounds come from a sample, so a second
+    # computation could cut the partitions elsewhere.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, F.col("user_id"), *order).sortWithinPartitions(F.col("user_id"), *order)
     # The id holds the partition index in its upper bits and the position below them.
@@ -73,6 +72,7 @@ def rank_within_user(df: DataFrame, order: list[Column], name: str = "rank") ->
     with_pos = with_id.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     ).drop("_mid")
+    with_pos = session.materialize(with_pos)
     spans = with_pos.groupBy("_pid", "user_id").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
@@ -180,16 +180,11 @@ def _drop_one_anchor_row(hist: DataFrame) -> DataFrame:
         & _event_id(hist).eqNullSafe(F.col("a_eid"))
     )
     others = hist.filter(~is_anchor)
-    # Copies of an anchor row are identical; a user has only a handful.
+    # Decisions at one instant may differ in their payload only; one row of each user goes, not one
+    # of each kind. A user has only a handful.
     copies = hist.filter(is_anchor)
-    cols = copies.columns
-    extra = (
-        copies.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-        .withColumn("_i", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
-        .select(*cols)
-    )
+    first = Window.partitionBy("user_id").orderBy(*[c for c in ("payload",) if c in hist.columns] or [F.lit(0)])
+    extra = copies.withColumn("_copy", F.row_number().over(first)).filter(F.col("_copy") > 1).drop("_copy")
     return others.unionByName(extra)
 
 

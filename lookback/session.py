@@ -94,6 +94,13 @@ def row_count(df: DataFrame) -> int:
     return int(known) if known is not None else df.count()
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if ``path`` exists."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where):
+        raise FileExistsError(f"output folder exists: {path}")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's output, under the shared checkpoint folder."""
     import uuid

@@ -28,9 +28,15 @@ def test_analysis_fails_before_writing(spark, data_dir):
 
 
 def test_existing_output_folder_is_refused(spark, sf001):
-    out = tempfile.mkdtemp(prefix="lookback-exists-")
+    out = os.path.join(tempfile.mkdtemp(prefix="lookback-exists-"), "run")
     raw = event_source.read_table(spark, sf001, "user_events")
     spec = jobs._spec(spark, sf001)
     analyze.analyze_event_table(raw, spec, out)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         analyze.analyze_event_table(raw, spec, out)
+    # A folder with only one of the reports is refused before the other is written.
+    partial = tempfile.mkdtemp(prefix="lookback-partial-")
+    os.mkdir(os.path.join(partial, "TimeLine"))
+    with pytest.raises(FileExistsError):
+        analyze.analyze_event_table(raw, spec, partial)
+    assert os.listdir(partial) == ["TimeLine"]
