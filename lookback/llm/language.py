@@ -20,7 +20,7 @@ from lookback.llm.words import chunks, text_bytes
 
 UNDETERMINED = "und"
 #: About so many labelled texts of each language are used for training.
-TRAINING_TEXTS = 600
+TRAINING_TEXTS = 400
 _BUCKETS = 1 << 12
 _ROWS = 512
 
@@ -60,7 +60,7 @@ def _features(texts: pa.Array) -> np.ndarray:
         for back in range(1, k + 1):  # runs that would reach into the next text
             inside[np.maximum(offsets[1:] - back, 0)] = False
         counts += np.bincount((owner + hashed)[inside], minlength=len(counts))
-    rows = np.sqrt(counts.reshape(len(texts), _BUCKETS))
+    rows = np.sqrt(counts.reshape(len(texts), _BUCKETS), dtype=np.float32)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
@@ -72,7 +72,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _separate(rows: np.ndarray, labels: np.ndarray, classes: list[str]) -> np.ndarray:
     """Weights of one linear support vector machine per class against the rest (dual coordinate descent)."""
     weights = np.zeros((len(classes), rows.shape[1] + 1))
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     norms, order = (rows**2).sum(axis=1), np.random.default_rng(0)
     for c, name in enumerate(classes):
         sign, alpha, w = np.where(labels == name, 1.0, -1.0), np.zeros(len(rows)), weights[c]
@@ -137,7 +137,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_TEXTS)
 
     sample = drawn.select("text", "lang", "row").mapInArrow(describe, "lang string, row long, features binary")
     sample = sample.orderBy("row").limit(2 * per_language * len(counts)).toPandas()
-    rows = np.stack([np.frombuffer(x, "<f4") for x in sample.features]).astype(float)
+    rows = np.stack([np.frombuffer(x, "<f4") for x in sample.features])
     langs = sample.lang.to_numpy(dtype=object)
     kin = np.array([family_of(x) for x in langs], dtype=object)
     families = sorted(set(kin))

@@ -22,9 +22,9 @@ from lookback.llm.range_coder import decode_ids, encode_ids
 from lookback.llm.words import chunks
 
 #: A segment is closed at so many ids; a longer document makes a longer segment.
-SEGMENT_IDS = 4_000_000
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+SEGMENT_IDS = 2_000_000
+#: Words whose ids a task remembers at most.
+REMEMBERED_WORDS = 300_000
 
 SEGMENTS = "part int, seq int, doc_ids array<long>, lengths array<long>, data binary"
 
@@ -68,9 +68,6 @@ class TextEncoder:
         return [np.fromiter(itertools.chain.from_iterable(map(ids, own)), np.uint32) for own in pieces]
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int | None = None, by_word: bool = False
 ) -> None:
@@ -90,8 +87,7 @@ def write_token_files(
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["part", "seq", "doc_ids", "lengths", "data"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash((shared.value, by_word))
-        encoder = _encoders.get(key) or _encoders.setdefault(key, TextEncoder(shared.value, by_word))
+        encoder = TextEncoder(shared.value, by_word)
         part, seq, size, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in chunks(batches):
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
