@@ -130,3 +130,4 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # Python workers live on after their task
