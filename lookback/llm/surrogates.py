@@ -34,8 +34,8 @@ PATTERNS = {
     "woman": _EDGE + rf"(?:{WOMEN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Every match of a pattern holds one of these, which are much quicker to look for.
-_SIGNS = rf"[@0-9]|AKIA|gh[a-z]_|(?:{MEN}|{WOMEN})[. ]"
+#: Every match of a pattern holds a digit, an at sign, or one of these.
+_SIGNS = ["AKIA", *MEN.split("|"), *WOMEN.split("|")]
 
 #: Syllables of made-up names, and the endings that mark them as a man's or a woman's.
 SYLLABLES = {"latin": "ba be da de fa ga ka la le li lo ma me mi na ne ni ra re ri ro sa se ta te ti va ve vi za".split(),
@@ -129,7 +129,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(_ANY), 0)
     docs = docs.drop("n_replaced")
     names = docs.columns
-    personal = F.when(F.col("text").rlike(_SIGNS), F.col("text").rlike(_ANY)).otherwise(False)
+    # Much quicker than the patterns, which most texts can then skip.
+    signs = F.col("text").rlike("[@0-9]") | F.col("text").rlike("gh[a-z]_")
+    for sign in _SIGNS:
+        signs |= F.col("text").contains(sign)
+    personal = F.when(signs, F.col("text").rlike(_ANY)).otherwise(False)
     touched = docs.where(personal).withColumn("__found", found)
     mentions = materialize(touched.select(F.xxhash64("text").alias("__text"), F.explode(F.array_distinct("__found")).alias("value")).distinct())
     known = stand_ins(mentions.select("value").distinct(), key)
