@@ -25,6 +25,8 @@ from lookback.llm.words import chunks
 SEGMENT_IDS = 2_000_000
 #: Words whose ids a task remembers at most.
 REMEMBERED_WORDS = 300_000
+#: A character that texts hardly ever hold; pieces with it are encoded on their own.
+MARK = "\x01"
 
 SEGMENTS = "part int, seq int, doc_ids array<long>, lengths array<long>, data binary"
 
@@ -41,31 +43,39 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word = by_word
-        self.known: dict[str, list[int]] = {}
+        #: Ids of each piece as little-endian unsigned 32-bit integers, a tenth of the size of lists.
+        self.known: dict[str, bytes] = {}
+        mark = self._ids([MARK])[0]
+        self.mark = int(mark[0]) if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for k in range(0, len(pieces), 2000):
-            group = pieces[k : k + 2000]
-            encoded = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(x) + 1 for x in group)])
-            owner = np.searchsorted(starts, [a for a, _ in encoded.offsets], side="right") - 1
-            cuts = np.searchsorted(owner, np.arange(len(group) + 1)).tolist()
-            ids = encoded.ids
-            for piece, a, b in zip(group, cuts, cuts[1:]):
-                self.known[piece] = ids[a:b]
+        """Encode many pieces in one text, with marks between them whose ids show where each ends."""
+        joined = [p for p in pieces if self.mark is not None and MARK not in p]
+        for k in range(0, len(joined), 2000):
+            group = joined[k : k + 2000]
+            ids = self._ids([f" {MARK} ".join([*group, ""])])[0]
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) != len(group):  # the mark has no id of its own
+                break
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            for piece, a, b in zip(group, [-4, *ends], ends):
+                self.known[piece] = raw[a + 4 : b]
+        alone = [p for p in pieces if p not in self.known]
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return self._ids(texts)
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
         distinct = set(itertools.chain.from_iterable(pieces))
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn([p for p in distinct if p not in self.known])
         ids = self.known.__getitem__
-        return [np.fromiter(itertools.chain.from_iterable(map(ids, own)), np.uint32) for own in pieces]
+        return [np.frombuffer(b"".join(map(ids, own)), "<u4") for own in pieces]
 
 
 def write_token_files(
