@@ -22,7 +22,9 @@ UNDETERMINED = "und"
 #: About so many labelled texts of each language are used for training.
 TRAINING_TEXTS = 400
 _BUCKETS = 1 << 12
-_ROWS = 512
+_ROWS = 128
+#: Counting takes some thirty times the bytes of the texts.
+_CHUNK_BYTES = 1 << 19
 
 #: Languages of each family, by ISO 639-1 code. A language not listed is a family of its own.
 FAMILIES = {
@@ -130,7 +132,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_TEXTS)
     drawn = labelled.where(F.pmod("row", F.lit(1 << 30)) < share * (1 << 30))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in chunks(batches):
+        for whole in chunks(batches, most=_CHUNK_BYTES):
             for batch in _rows(whole):
                 rows = _features(batch.column("text")).astype("<f4")
                 yield pa.record_batch([batch.column("lang"), batch.column("row"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "row", "features"])
@@ -156,7 +158,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     out = docs.drop("lang_pred", "score").withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)})
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in chunks(batches):
+        for whole in chunks(batches, most=_CHUNK_BYTES):
             for batch in _rows(whole):
                 texts = batch.column("text")
                 lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()])
