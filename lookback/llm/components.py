@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lookback.session import discard, materialize
@@ -24,10 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        shorter = materialize(small.select("e.a", "e.b").where("a <> b").distinct())
+        # The checksum that tells a change is gathered while the edges are written.
+        seen = Observation()
+        shorter = small.select("e.a", "e.b").where("a <> b").distinct()
+        shorter = materialize(shorter.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")))
         discard(edges)
-        edges = shorter
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges, state = shorter, seen.get
         if state == before:
             break
         before = state

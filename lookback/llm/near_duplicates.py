@@ -156,6 +156,15 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return linked
 
 
+def _merged(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The classes (node, label) after new links; a class counts as links of its members to its label."""
+    if classes is None:
+        return materialize(connected_components(links))
+    if not row_count(links):
+        return classes
+    return materialize(connected_components(links.union(classes.select(F.col("node").alias("a"), F.col("label").alias("b")))))
+
+
 def _with_labels(index: DataFrame, classes: DataFrame | None) -> DataFrame:
     """Index entries with ``label``, the class of their set; a set without links is its own class."""
     if classes is None:
@@ -197,16 +206,16 @@ def _members(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .where("(before is not null or after is not null) and not (before <=> key)")
     )
     index = materialize(index.drop("before", "after"))
+    rank.destroy()
 
-    links = classes = tried = None
+    classes = tried = None
     for turn in range(len(REACH)):
         entries = _with_labels(index, classes)
         pairs = _partners(entries, turn, percent)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = _links(pairs, filled, size, percent)
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        classes = materialize(connected_components(links))
+        classes = _merged(classes, found)
 
     # What is still open: sets of different classes in the same list, in blocks of similar size.
     entries = _with_labels(index, classes).withColumn("block", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
@@ -222,7 +231,7 @@ def _members(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .distinct()
     )
     open_pairs = materialize(open_pairs.join(tried, ["a", "b"], "left_anti"))
-    classes = connected_components(links.union(_links(open_pairs, filled, size, percent)))
+    classes = _merged(classes, _links(open_pairs, filled, size, percent))
 
     members = (
         texts.drop("text")
