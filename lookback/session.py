@@ -72,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
     # The row count is gathered during the write, so knowing it costs no job.
     observed = Observation(f"rows-{uuid.uuid4().hex}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    done = df.sparkSession.read.parquet(path)
+    done = df.sparkSession.read.schema(df.schema).parquet(path)  # finding the schema would cost a job
     done._lookback_materialized = True
     done._lookback_path = path
     done._lookback_rows = observed.get["rows"]
