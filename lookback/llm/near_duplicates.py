@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Slots of the shared count table: 4 MB, whatever the input.
 COUNT_BITS = 20
+#: Parts of the count table that are summed up apart from each other.
+COUNT_PARTS = 64
 #: How many neighbours a set looks at in each of its lists, turn by turn. Few sets are still on their
 #: own in the second turn. All other pairs follow where they can still matter.
 REACH = (1, 16)
@@ -76,16 +78,19 @@ def _set_sizes(texts: DataFrame, size: int) -> DataFrame:
 
 def _rarity(sizes: DataFrame) -> np.ndarray:
     """Slots of the count table ranked from rare to common; its size does not depend on the input."""
-    tables = sizes.where("counts is not null").select("counts").rdd.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64))
-    total = tables.treeReduce(np.add, depth=3) if sizes.where("counts is not null").take(1) else np.zeros(1 << COUNT_BITS)
-    rank = np.empty(1 << COUNT_BITS, dtype=np.uint64)
-    rank[np.argsort(total, kind="stable")] = np.arange(1 << COUNT_BITS, dtype=np.uint64)
+    tables = sizes.where("counts is not null").select("counts").rdd
+    parts = tables.flatMap(lambda row: enumerate(np.frombuffer(row[0], np.uint32).astype(np.uint64).reshape(COUNT_PARTS, -1)))
+    total = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), dtype=np.uint64)
+    for part, counts in parts.reduceByKey(np.add, COUNT_PARTS).collect():
+        total[part] = counts
+    rank = np.empty(1 << COUNT_BITS, dtype=np.uint32)
+    rank[np.argsort(total.ravel(), kind="stable")] = np.arange(1 << COUNT_BITS, dtype=np.uint32)
     return rank
 
 
 def _ordered(values: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The distinct shingles, renamed one to one so that ascending order starts with rare ones."""
-    return np.unique((rank[values >> _REST] << _REST) | (values & np.uint64((1 << (64 - COUNT_BITS)) - 1)))
+    return np.unique((rank[values >> _REST].astype(np.uint64) << _REST) | (values & np.uint64((1 << (64 - COUNT_BITS)) - 1)))
 
 
 def _index(texts: DataFrame, rank, size: int, percent: int) -> DataFrame:
