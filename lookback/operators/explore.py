@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookback.functions import fold_event_type
-from lookback.operators.history import _history_rows, exact_weight_sum, is_decision, rank_within_user
+from lookback.operators.history import _decision_types, _history_rows, exact_weight_sum, is_decision, rank_within_user
+from lookback.session import materialize
 from lookback.spec import LookbackSpec
 
 
@@ -265,3 +266,72 @@ def spec_sensitivity(all_specs: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("n"),
         exact_weight_sum("weight").alias("weight"),
     )
+
+
+def complaint_words_by_outcome(kept: DataFrame, outcomes=("Churn", "Renew"), note_type: str = "Complaint") -> DataFrame:
+    """``word, churn_notes, renew_notes, odds_ratio``: words of complaint notes by what the user decided.
+
+    ``kept`` is ``kept_history`` with ``payload``. A word is a run of letters, marks and digits of
+    any script in lower case, and counts once per note. The odds ratio adds half a note to every
+    cell, so words of one side only stay finite; above 1 a word is typical of the first outcome.
+    """
+    notes = kept.filter(
+        (F.col("event_type") == note_type) & F.col("payload").isNotNull() & F.col("decision_type").isin(*outcomes)
+    )
+    words = F.regexp_extract_all(F.lower("payload"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    notes = materialize(
+        notes.select((F.col("decision_type") == outcomes[0]).alias("churned"), F.array_distinct(words).alias("words"))
+    )
+    churn_total, renew_total = notes.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
+    c, r = F.col("churn_notes"), F.col("renew_notes")
+    return (
+        notes.select("churned", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("churned").alias("churn_notes"), F.count_if(~F.col("churned")).alias("renew_notes"))
+        .withColumn("odds_ratio", ((c + 0.5) * (renew_total - r + 0.5)) / ((churn_total - c + 0.5) * (r + 0.5)))
+    )
+
+
+DAY_MS = 86_400_000
+
+
+def decision_rate_after_event(events: DataFrame, spec_or_types, horizon_days=(1, 7, 30)) -> DataFrame:
+    """``event_type, horizon_days, n, churned, renewed, churn_rate``: what follows an event, looking forward.
+
+    Only events whose horizon ends within the data count, those of users who never decide included.
+    An event's next decision is the first strictly later one; at one instant the greater type.
+
+    It is looked up within the event's own day first, then among the first decisions of the
+    user's later days, so a heavy user's rows are spread over as many groups as they have days.
+    """
+    # Codes ascend as types descend, so the smallest (time, code) is the next decision.
+    types = sorted(_decision_types(spec_or_types), reverse=True)
+    code = F.array_position(F.array(*[F.lit(x) for x in types]), F.col("event_type"))
+    decision = F.when(is_decision(types), F.struct(F.col("t_ms").alias("t"), code.alias("code")))
+    rows = events.select("user_id", "event_type", "t_ms", F.floor(F.col("t_ms") / DAY_MS).alias("day"), decision.alias("d"))
+
+    later_days = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("user_id", "day").agg(F.min("d").alias("first"))
+    days = days.select("user_id", "day", F.min("first").over(later_days).alias("after_day"))
+    later_today = Window.partitionBy("user_id", "day").orderBy(F.desc("t_ms")).rangeBetween(Window.unboundedPreceding, -1)
+    found = (
+        rows.withColumn("today", F.min("d").over(later_today))
+        .filter(F.col("d").isNull())
+        .join(days, ["user_id", "day"])
+        .withColumn("next", F.coalesce("today", "after_day"))
+    )
+
+    end = events.agg(F.max("t_ms")).first()[0]
+    horizon = F.col("horizon_days").cast("long") * DAY_MS
+    in_time = F.coalesce(F.col("next.t") - F.col("t_ms") <= horizon, F.lit(False))
+
+    def followed_by(name: str):
+        return F.count_if(in_time & (F.col("next.code") == (types.index(name) + 1 if name in types else 0)))
+
+    return (
+        found.withColumn("horizon_days", F.explode(F.array(*[F.lit(int(x)) for x in horizon_days])))
+        .filter(F.col("t_ms") + horizon <= F.lit(end))
+        .groupBy("event_type", "horizon_days")
+        .agg(F.count(F.lit(1)).alias("n"), followed_by("Churn").alias("churned"), followed_by("Renew").alias("renewed"))
+        .withColumn("churn_rate", F.col("churned") / F.col("n"))
+    )

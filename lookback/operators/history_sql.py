@@ -98,3 +98,28 @@ nxt AS (
   FROM seq)
 SELECT from_type, to_type, to_anchor, count(*)::BIGINT AS n FROM nxt WHERE to_type IS NOT NULL
 GROUP BY ALL"""
+
+COMPLAINT_WORDS_BY_OUTCOME_SQL = LOOKBACK_PREFIX + r""",
+notes AS (
+  SELECT a_type = 'Churn' AS churned, list_distinct(regexp_extract_all(lower(payload), '[\p{L}\p{M}\p{Nd}]+')) AS ws
+  FROM kept WHERE event_type = 'Complaint' AND payload IS NOT NULL AND a_type IN ('Churn', 'Renew')),
+total AS (SELECT count(*) FILTER (churned) AS c_all, count(*) FILTER (NOT churned) AS r_all FROM notes),
+words AS (
+  SELECT word, count(*) FILTER (churned) AS c, count(*) FILTER (NOT churned) AS r
+  FROM (SELECT churned, unnest(ws) AS word FROM notes) GROUP BY word)
+SELECT word, c AS churn_notes, r AS renew_notes,
+       ((c + 0.5::DOUBLE) * (r_all - r + 0.5::DOUBLE)) / ((c_all - c + 0.5::DOUBLE) * (r + 0.5::DOUBLE)) AS odds_ratio
+FROM words, total"""
+
+DECISION_RATE_AFTER_EVENT_SQL = "WITH " + ",".join([SPEC_CTE, EVENTS_CTE]) + """,
+dec AS (SELECT user_id, t_ms, max(event_type) AS kind FROM ev WHERE is_dec GROUP BY ALL),
+nxt AS (
+  SELECT e.event_type, e.t_ms, d.t_ms - e.t_ms AS wait, d.kind
+  FROM (SELECT * FROM ev WHERE NOT is_dec) e ASOF LEFT JOIN dec d ON e.user_id = d.user_id AND e.t_ms < d.t_ms)
+SELECT event_type, h::INTEGER AS horizon_days, count(*) AS n,
+       count(*) FILTER (kind = 'Churn' AND wait <= h * 86400000) AS churned,
+       count(*) FILTER (kind = 'Renew' AND wait <= h * 86400000) AS renewed,
+       count(*) FILTER (kind = 'Churn' AND wait <= h * 86400000) / count(*) AS churn_rate
+FROM nxt, (SELECT unnest([1, 7, 30])::BIGINT AS h)
+WHERE t_ms + h * 86400000 <= (SELECT max(t_ms) FROM ev)
+GROUP BY event_type, h"""

@@ -461,3 +461,15 @@ def spec_sensitivity(spark, folder):
     return explore.spec_sensitivity(
         analyze.analyze_all_specs(_table(spark, folder, "user_events"), _table(spark, folder, "analysis_specs"))
     )
+
+
+def complaint_words_by_outcome(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Words of complaint notes that are more typical of users who then churn than of those who renew."""
+    return explore.complaint_words_by_outcome(
+        history.kept_history(_events(spark, folder), _spec(spark, folder, spec_id))
+    )
+
+
+def decision_rate_after_event(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Per event type, how often a churn or renewal follows within a day, a week or a month."""
+    return explore.decision_rate_after_event(_events(spark, folder), _spec(spark, folder, spec_id))

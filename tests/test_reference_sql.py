@@ -58,6 +58,8 @@ CASES = {
     "label_outcomes": (jobs.label_outcomes, synthetic_sql.LABEL_OUTCOMES_SQL),
     "decision_cohort_timeline": (jobs.decision_cohort_timeline, features_sql.DECISION_COHORT_TIMELINE_SQL),
     "spec_sensitivity": (jobs.spec_sensitivity, features_sql.SPEC_SENSITIVITY_SQL),
+    "complaint_words_by_outcome": (jobs.complaint_words_by_outcome, history_sql.COMPLAINT_WORDS_BY_OUTCOME_SQL),
+    "decision_rate_after_event": (jobs.decision_rate_after_event, history_sql.DECISION_RATE_AFTER_EVENT_SQL),
 }
 
 # Which of several identical anchor rows is the anchor is open; both formulations
