@@ -210,6 +210,25 @@ def test_shared_passages_go_from_the_later_document(spark):
     assert got == {1: (f"{passage}\nfirst", 0), 2: ("new\nlast", 2), 3: (None, 0), 4: ("", 0), 5: ("first", 0), None: ("alone", 0)}
 
 
+def test_every_passage_of_an_earlier_document_goes(spark):
+    draw = random.Random(7)
+    lines = ["", "", "one", "two words", "three short words", "just five words in here", "a line that has as many as ten words itself"]
+    docs = [[draw.choice(lines) for _ in range(draw.randint(1, 9))] for _ in range(60)]
+    ten, more = "a line of ten words that two documents both have", "another line of ten words that they have as well"
+    docs += [[ten, more], [more, ten], [ten, "new", ten], ["so it begins with six words", "and then five more words"], ["x", "so it begins with six words", "and then five more words"]]
+    expected = {}
+    for k, later in enumerate(docs):
+        gone = set()
+        for a in range(len(later)):
+            for b in range(a + 1, len(later) + 1):
+                enough = sum(len(x.split()) for x in later[a:b]) >= 10
+                if enough and any(later[a:b] == d[i : i + b - a] for d in docs[:k] for i in range(len(d))):
+                    gone.update(range(a, b))
+        expected[k] = "\n".join(x for i, x in enumerate(later) if i not in gone), len(gone)
+    table = spark.createDataFrame([(k, "\n".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_deleted) for r in delete_repeated_lines(table).collect()} == expected
+
+
 def test_stand_ins_keep_kind_and_identity(spark):
     # All personal data here is made up.
     text = "Write to jo.doe@mail.example.com or +1 (017) 555-7713, host 10.20.30.40. Mrs. Ada Bell met Mr. Bell."
