@@ -253,3 +253,18 @@ def test_licenses_are_found_by_their_notices(spark):
     rows += [(90, None), (91, ""), (92, f"{filler} the license of software"), (93, "license")]
     got = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {(i, name) for i, name in enumerate(licenses.TEMPLATES)} <= got and max(i for i, _ in got) < 90
+
+
+def test_real_headers_and_spdx_lines_are_found(spark):
+    texts = {
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "LGPL": "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either",
+        "AGPL-3.0": "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+        "MPL-2.0": "# SPDX-License-Identifier: MPL-2.0\nimport os",
+        "Apache-2.0 ISC MIT": "// SPDX-License-Identifier: Apache-2.0 OR (MIT AND ISC)\nthis OR that",
+    }
+    table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(table).collect()}
+    assert got == {(names, name) for names in texts for name in names.split()}
+    own = spark.createDataFrame([(1, "you may do as you like with it all"), (2, "you may not")], "doc_id long, text string")
+    assert [r.doc_id for r in licenses.scan_licenses(own, {"own": ["do as you like with it"]}).collect()] == [1]
