@@ -41,37 +41,98 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s
 _BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:nav(?:bar|igation)?|menu|foot(?:er)?|(?:site|page|top)-?header|masthead|side-?bar|aside|complementary|banner|contentinfo|ads?|advert\w*|"
     r"sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|alert|pop-?up|modal|overlay|newsletter|subscri\w*|sign-?up|log-?in|search|shar(?:e|ing)|"
-    r"social|related|recommend\w*|comments?|disqus|repl(?:y|ies)|breadcrumbs?|pag(?:er|ination)|widget|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])"
+    r"social|related|recommend\w*|comments?|disqus|repl(?:y|ies)|breadcrumbs?|pag(?:er|ination)|(?<!elementor-)widget|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])"
 )
 _CONTENT = re.compile(r"(?:^|[^a-z])(?:article|content|post|entry|story|main|prose|text)(?:$|[^a-z]|body)")
 
 
+@dataclass
+class Element:
+    above: int
+    tag: str
+    own: int
+    content: bool = False
+    named: bool = False
+    hidden: bool = False
+    letters: int = 0
+
+
 @dataclass
 class Block:
     container: int
-    evidence: int
+    element: int
+    evidence: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     heading: bool = False
     text: str = ""
 
 
-def _container_evidence(tag: str, attributes: str, above: int, in_article: bool) -> int:
+def _element(above: int, tag: str, attributes: str, in_article: bool) -> Element:
     own = 0 if tag == "header" and in_article else TAG_EVIDENCE.get(tag, 0)  # an article's own header
+    found = Element(above, tag, own, content=tag in ("article", "main"))
     if attributes:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-        if _HIDDEN.search(attributes) or names and _BOILERPLATE.search(names):
+        found.hidden = bool(_HIDDEN.search(attributes))
+        # The names of a body tell what the page has, not what the body is.
+        found.named = tag != "body" and bool(names and _BOILERPLATE.search(names))
+        if not found.hidden and not found.named and names and _CONTENT.search(names):
+            found.own += HINTED_CONTENT
+            found.content |= tag != "body"
+    return found
+
+
+def _article_wrappers(elements: list[Element]) -> set[int]:
+    """The elements around the page's article, whatever their names: its largest main element, the
+    largest article element in that or else in the page, and all above them. If neither these nor
+    others look like content, those with most of the text."""
+    away, beside = [], []
+    for e in elements:
+        fixed = e.hidden or e.own < 0 and e.tag != "form"  # some sites wrap the whole page in a form
+        beside.append(fixed or e.above >= 0 and beside[e.above])
+        away.append(fixed or e.named or e.tag == "form" or e.above >= 0 and away[e.above])
+    around: set[int] = set()
+    within = [True] * len(elements)
+    for tag in ("main", "article"):
+        found = [i for i, e in enumerate(elements) if e.tag == tag and e.letters and within[i] and not beside[i]]
+        if found:
+            top = i = max(found, key=lambda i: elements[i].letters)
+            within = []
+            for k, e in enumerate(elements):
+                within.append(k == top or e.above >= 0 and within[e.above])
+            while i >= 0:
+                around.add(i)
+                i = elements[i].above
+    if not around and not any(e.content and e.letters and not out for e, out in zip(elements, away)):
+        around = {i for i, e in enumerate(elements) if 2 * e.letters > elements[0].letters}
+    return around
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Give every block the evidence of the elements around it."""
+    for block in blocks:
+        elements[block.element].letters += len(block.text)
+    for e in reversed(elements[1:]):
+        elements[e.above].letters += e.letters
+    doubtful = any(e.named or e.tag == "form" for e in elements)
+    around = _article_wrappers(elements) if doubtful else set()
+    evidence: list[int] = []
+    for i, e in enumerate(elements):
+        own = max(e.own, 0) if i in around and e.tag == "form" else e.own
+        if e.hidden or e.named and i not in around:
             own = min(own, HINTED_BOILERPLATE)
-        elif names and _CONTENT.search(names):
-            own += HINTED_CONTENT
-    return above + own if own < 0 else max(above, own) if above >= 0 else above
+        above = evidence[e.above] if e.above >= 0 else 0
+        evidence.append(above + own if own < 0 else max(above, own) if above >= 0 else above)
+    for block in blocks:
+        block.evidence = evidence[block.element]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in order, with their container and its evidence."""
     blocks: list[Block] = []
-    stack = [("", 0, 0, False)]  # tag, container, evidence, inside an article
-    containers = links = at = 0
+    elements = [Element(-1, "", 0)]
+    stack = [("", 0, False)]  # tag, container (its place in elements), inside an article
+    links = at = 0
     block = Block(0, 0)
 
     def close() -> Block:
@@ -79,7 +140,7 @@ def text_blocks(page: str) -> list[Block]:
             block.text = " ".join(html.unescape("".join(block.parts)).split())
             if block.text:
                 blocks.append(block)
-        return Block(stack[-1][1], stack[-1][2])
+        return Block(stack[-1][1], stack[-1][1])
 
     for mark in _MARKUP.finditer(page):
         if mark.start() > at:
@@ -98,25 +159,26 @@ def text_blocks(page: str) -> list[Block]:
         if tag in _CONTAINERS:
             if not mark["close"]:
                 block = close()
-                containers += 1
-                _, _, above, inside = stack[-1]
-                evidence = _container_evidence(tag, mark["attributes"], above, inside)
-                stack.append((tag, containers, evidence, inside or tag in ("article", "main")))
+                _, above, inside = stack[-1]
+                elements.append(_element(above, tag, mark["attributes"], inside))
+                stack.append((tag, len(elements) - 1, inside or tag in ("article", "main")))
             elif any(tag == entry[0] for entry in stack):
                 block = close()
                 while stack.pop()[0] != tag:
                     pass
-            block = close() if block.parts else Block(stack[-1][1], stack[-1][2])
+            block = close() if block.parts else Block(stack[-1][1], stack[-1][1])
             links = 0
             continue
         block = close()
         if not mark["close"]:
             block.heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
             if mark["attributes"]:
-                block.evidence = _container_evidence(tag, mark["attributes"], block.evidence, stack[-1][3])
+                elements.append(_element(block.element, tag, mark["attributes"], stack[-1][2]))
+                block.element = len(elements) - 1
     if at < len(page):
         block.parts.append(page[at:])
     close()
+    _weigh(elements, blocks)
     return blocks
 
 

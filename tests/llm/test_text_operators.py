@@ -141,6 +141,20 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text(None) == main_text("") == main_text("<<p") .replace("<", "") == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    # Made-up pages.
+    told = "This is the story of a wrapper that was named after what stood beside it, and of the many words that it held all along."
+    comments = f'<div id="comments"><article class="comment"><p>{told[:60]}</p></article></div><div class="sidebar"><p>Other news of the day</p></div>'
+    for page in (
+        f'<body class="single-post right-sidebar"><p>{told}</p>{comments.replace("article", "div")}',
+        f'<body><div class="has-sidebar widget"><article class="post no-comments"><p>{told}</p></article></div>{comments}',
+        f'<body><div class="elementor-widget"><div><p>{told}</p></div></div><nav>Home</nav>',
+        f'<body><div class="page with sidebar"><p>{told}</p></div><footer>Me</footer>',
+        f'<body><form id="all"><main><p>{told}</p></main></form>{comments}',
+    ):
+        assert main_text(page) == told, page
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)
     words = {"en": "the and of with that this", "de": "der und mit nicht das ist", "fr": "le des avec que dans est", "es": "el los con que por está"}
