@@ -1,7 +1,8 @@
 """Replace personal data in texts by keyed stand-ins of the same kind and format.
 
 Found are e-mail addresses, IPv4 addresses, card, account, national-id and phone numbers, access
-tokens, and people named with a title. The same entity gets the same stand-in in all documents, and
+tokens, and people named with a title, whose names are then replaced wherever they recur in the same
+text. The same entity gets the same stand-in in all documents, however its digits are grouped, and
 different entities get different ones: stand-ins that clash with each other or with a value that
 occurs in the texts are drawn again. All work is done by column expressions.
 """
@@ -17,8 +18,13 @@ from lookback.session import materialize
 #: Titles that introduce a man or a woman, in Latin and Cyrillic script.
 MEN = "Mr|Herr|Señor|Monsieur|Господин"
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа"
+#: Titles of both, also after one of the others.
+LEARNED = "Dr|Doctor|Prof|Professor|Доктор|Профессор"
 
 _EDGE, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+#: A name, without the ending of a possessive.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))++"
+_NAMES = rf"(?:(?:{LEARNED})\.? )*+{_NAME}(?: {_NAME})?"
 #: What is found, in order of preference where two kinds could start at one place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -30,17 +36,23 @@ PATTERNS = {
     + r"|(?<![\p{L}\p{N}_])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}" + _END
     + r"|" + _EDGE + r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}" + _END,
     "id": _EDGE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
-    "man": _EDGE + rf"(?:{MEN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
-    "woman": _EDGE + rf"(?:{WOMEN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "man": _EDGE + rf"(?:{MEN})\.? {_NAMES}",
+    "woman": _EDGE + rf"(?:{WOMEN})\.? {_NAMES}",
+    "person": _EDGE + rf"(?:{LEARNED})\.? {_NAMES}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every match of a pattern holds a digit, an at sign, or one of these.
-_SIGNS = ["AKIA", *MEN.split("|"), *WOMEN.split("|")]
+_SIGNS = ["AKIA", *MEN.split("|"), *WOMEN.split("|"), *LEARNED.split("|")]
 
 #: Syllables of made-up names, and the endings that mark them as a man's or a woman's.
 SYLLABLES = {"latin": "ba be da de fa ga ka la le li lo ma me mi na ne ni ra re ri ro sa se ta te ti va ve vi za".split(),
              "cyrillic": "ба ве га да ле ли ма ми на не ни ра ре ри ро са се та те ти".split()}
 ENDINGS = {("latin", "man"): "n", ("latin", "woman"): "a", ("cyrillic", "man"): "н", ("cyrillic", "woman"): "я"}
+PEOPLE = ("man", "woman", "person")
+#: Kinds that are written with various separators, and these.
+GROUPED, SEPARATORS = ("iban", "card", "phone", "id"), " .-()+"
+#: Calling codes, of which none begins another.
+_COUNTRY = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}))?"
 
 
 def _byte(digest: Column, place: Column) -> Column:
@@ -74,8 +86,8 @@ def _person(value: Column, key: str, attempt: int, kind: str) -> Column:
 
     def renamed(script: str) -> Column:
         def rename(word: Column, i: Column) -> Column:
-            given = (i == 1) & (F.size(words) == 3)
-            return F.when(i == 0, word).when(given, _name(word, key, attempt, script, ENDINGS[script, kind])).otherwise(_name(word, key, attempt, script, ""))
+            given = i < F.size(words) - 1
+            return F.when(word.rlike(rf"^(?:{MEN}|{WOMEN}|{LEARNED})\.?$"), word).when(given, _name(word, key, attempt, script, ENDINGS.get((script, kind), ""))).otherwise(_name(word, key, attempt, script, ""))
 
         return F.array_join(F.transform(words, rename), " ")
 
@@ -87,8 +99,8 @@ def _stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
     ending = F.regexp_extract(value, r"\.[^.@]*$", 0)  # an e-mail address keeps its top-level domain
     email = F.concat(_same_format(F.expr("substring(value, 1, length(value) - length(regexp_extract(value, '\\\\.[^.@]*$', 0)))"), digest), ending)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.pmod(_byte(digest, i), F.lit(254)) + 1).cast("string")), ".")
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-])?", 0)
-    phone = F.concat(country, _same_format(F.expr("substring(value, 1 + length(regexp_extract(value, '^(\\\\+[0-9]{1,3}[ .-])?', 0)))"), digest))
+    country = F.regexp_extract(value, _COUNTRY, 0)
+    phone = F.concat(country, _same_format(F.substring(value, F.length(country) + 1, F.length(value)), digest))
     token = F.when(value.rlike("^[0-9a-f]+$"), F.substring(digest, F.lit(1), F.length(value))).otherwise(_same_format(value, digest))
     return (
         F.when(kind == "email", email)
@@ -97,14 +109,32 @@ def _stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
         .when(kind == "token", token)
         .when(kind == "man", _person(value, key, attempt, "man"))
         .when(kind == "woman", _person(value, key, attempt, "woman"))
+        .when(kind == "person", _person(value, key, attempt, "person"))
         .otherwise(_same_format(value, digest))
     )
 
 
+def _ungrouped(value: Column) -> Column:
+    """``value`` without separators, but for a leading plus sign."""
+    return F.concat(F.when(value.startswith("+"), "+").otherwise(""), F.translate(value, SEPARATORS, ""))
+
+
+def _grouped(value: Column, drawn: Column) -> Column:
+    """The digits and letters of ``drawn`` with the separators of ``value``."""
+
+    def place(c: Column, i: Column) -> Column:
+        before = F.length(F.translate(F.substring(value, F.lit(1), i), SEPARATORS, ""))
+        return F.when(F.lit(SEPARATORS).contains(c), c).otherwise(F.substring(F.ltrim(drawn, F.lit("+")), before + 1, F.lit(1)))
+
+    return F.array_join(F.transform(F.split(value, ""), place), "")
+
+
 def stand_ins(values: DataFrame, key: str) -> DataFrame:
-    """(value, kind, stand_in) for distinct entity texts; no stand-in is a value or occurs twice."""
+    """(value, kind, stand_in) for distinct entity texts; no stand-in is a value or stands for two entities."""
     kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("id"))
-    open_ = materialize(values.select("value", kind.alias("kind")))
+    spelled = values.select(F.col("value").alias("spelling"), kind.alias("kind"))
+    spelled = materialize(spelled.withColumn("value", F.when(F.col("kind").isin(*GROUPED), _ungrouped(F.col("spelling"))).otherwise(F.col("spelling"))))
+    open_ = materialize(spelled.groupBy("value").agg(F.min("kind").alias("kind")))
     every, done, attempt = open_.select(F.col("value").alias("stand_in")), None, 0
     while True:
         drawn = open_.withColumn("stand_in", _stand_in(F.col("value"), F.col("kind"), key, attempt))
@@ -115,10 +145,19 @@ def stand_ins(values: DataFrame, key: str) -> DataFrame:
         done = fresh if done is None else done.union(fresh)
         open_ = drawn.where("place > 1 or taken").select("value", "kind")
         if open_.isEmpty():
-            return done
+            stand_in = F.when(F.col("spelling") == F.col("value"), F.col("stand_in")).otherwise(_grouped(F.col("spelling"), F.col("stand_in")))
+            return spelled.join(done.drop("kind"), "value").select(F.col("spelling").alias("value"), "kind", stand_in.alias("stand_in"))
         attempt += 1
 
 
+def _known_name(word: Column) -> Column:
+    """The stand-in of a name in the ``__people`` of the same text, also in capitals; null for other words."""
+    words, others = (F.flatten(F.transform("__people", lambda p: F.split(p[x], " "))) for x in ("value", "stand_in"))
+    words, others = (F.concat(x, F.transform(x, lambda w: F.upper(w))) for x in (words, others))
+    found = F.get(others, (F.array_position(words, word) - 1).cast("int"))
+    return F.when(found != word, found)  # titles stay
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with stand-ins in ``text`` and their number in ``n_replaced``.
 
@@ -137,13 +176,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     touched = docs.where(personal).withColumn("__found", found)
     mentions = materialize(touched.select(F.xxhash64("text").alias("__text"), F.explode(F.array_distinct("__found")).alias("value")).distinct())
     known = stand_ins(mentions.select("value").distinct(), key)
-    maps = mentions.join(known, "value").groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("__map"))
+    maps = mentions.join(known, "value").groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("__map"), F.collect_list(F.when(F.col("kind").isin(*PEOPLE), F.struct("value", "stand_in"))).alias("__people"))
+    word = F.lit(_EDGE + _NAME)
+
+    def rename(between: Column) -> Column:
+        parts = F.zip_with(F.split(between, _EDGE + _NAME, -1), F.regexp_extract_all(between, word, F.lit(0)), lambda other, name: F.concat(other, F.coalesce(_known_name(name), name, F.lit(""))))
+        return F.array_join(parts, "")
+
+    between = F.split("text", _ANY, -1)
+    people = F.size("__people") > 0
     replaced = F.zip_with(
-        F.split("text", _ANY, -1),
+        F.when(people, F.transform(between, rename)).otherwise(between),
         "__found",
         lambda between, value: F.concat(between, F.coalesce(F.element_at("__map", F.coalesce(value, F.lit(""))), F.lit(""))),
     )
+    again = F.filter(F.flatten(F.transform(between, lambda x: F.regexp_extract_all(x, word, F.lit(0)))), lambda name: _known_name(name).isNotNull())
     done = touched.withColumn("__text", F.xxhash64("text")).join(maps, "__text")
-    done = done.withColumn("text", F.array_join(replaced, "")).withColumn("n_replaced", F.size("__found").cast("long"))
+    done = done.withColumn("n_replaced", (F.size("__found") + F.when(people, F.size(again)).otherwise(0)).cast("long")).withColumn("text", F.array_join(replaced, ""))
     rest = docs.where(~personal).withColumn("n_replaced", F.lit(0).cast("long"))
     return rest.unionByName(done.select(*names, "n_replaced"))

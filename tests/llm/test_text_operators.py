@@ -258,6 +258,23 @@ def test_stand_ins_keep_kind_and_identity(spark):
     assert ada.endswith("a") and surname == same and re.search("Господин [А-Я][а-я]+", by_id[5])
 
 
+def test_names_recur_and_digits_are_grouped_in_any_way(spark):
+    # All personal data here is made up.
+    text = "Mr. John Smith came. Smith's card is 4000 1234 5678 9010, SMITH said; John agreed with Herr Dr. Kranz and Dr. Anna Poll. Poll left."
+    rows = [(1, text), (2, "Card 4000123456789010, phone +49 30 1234567."), (3, "Phone +49301234567. Smith is a trade.")]
+    out = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    name = r"(\w+)"
+    john, smith, again, card, loud, john_again, kranz, anna, poll, poll_again = re.fullmatch(
+        rf"Mr\. {name} {name} came\. {name}'s card is (\d{{4}} \d{{4}} \d{{4}} \d{{4}}), {name} said; {name} agreed with Herr Dr\. {name} and Dr\. {name} {name}\. {name} left\.", out[1].text
+    ).groups()
+    assert smith == again == loud.capitalize() and john == john_again and poll == poll_again
+    assert not {"John", "Smith", "SMITH", "Kranz", "Anna", "Poll"} & {john, smith, loud, kranz, anna, poll}
+    assert out[1].n_replaced == 8 and card != "4000 1234 5678 9010"
+    assert f"Card {card.replace(' ', '')}," in out[2].text
+    phone = re.search(r"\+49 \d\d \d{7}", out[2].text)[0]
+    assert out[3].text == f"Phone {phone.replace(' ', '')}. Smith is a trade."
+
+
 def test_licenses_are_found_by_their_notices(spark):
     for notices in licenses.TEMPLATES.values():
         for notice in notices:
