@@ -61,6 +61,11 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_RE
     return targets
 
 
+def shard_counts(sizes: pd.Series) -> pd.Series:
+    """Shards of each source: one for every started million of words, and one at least."""
+    return (-(-sizes // SHARD_WORDS)).clip(lower=1)
+
+
 def with_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with ``size``, the words of the whole text, and ``draw``, its seeded place."""
     out = docs.withColumn("size", F.lit(0).cast("long")).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
@@ -84,8 +89,10 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], seed: int = 0) -> Dat
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()  # a row per source
     totals = totals.sort_values("source", na_position="last", key=lambda s: s.map(lambda x: x.encode(), na_action="ignore")).reset_index(drop=True)
     totals["target"] = capped_targets(totals.source_size, np.resize(np.array(weights, float), len(totals)))
-    totals["blocks"] = sainte_lague(totals.target.to_numpy(), round(totals.source_size.sum() / BLOCK_WORDS))
-    totals["shards"] = -(-totals.source_size // SHARD_WORDS).clip(lower=1)
+    # A corpus of few words is mixed in smaller blocks, down to single words.
+    block_words = int(np.clip(totals.source_size.sum() // 1000, 1, BLOCK_WORDS))
+    totals["blocks"] = sainte_lague(totals.target.to_numpy(), round(totals.source_size.sum() / block_words))
+    totals["shards"] = shard_counts(totals.source_size)
     plan = sized.sparkSession.createDataFrame(
         [(None if pd.isna(r.source) else r.source, int(r.source_size), float(r.target), int(r.blocks), int(r.shards)) for r in totals.itertuples()],
         "source string, source_size long, target double, blocks long, shards long",
@@ -96,7 +103,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], seed: int = 0) -> Dat
 
     def apportion(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")
-        quota = sainte_lague(shards.words.to_numpy(), int(shards.blocks.iloc[0])) * BLOCK_WORDS
+        quota = sainte_lague(shards.words.to_numpy(), int(shards.blocks.iloc[0])) * block_words
         return shards.assign(quota=np.minimum(quota, MOST_REPEATS * shards.words))[["source", "shard", "words", "quota"]]
 
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
@@ -110,7 +117,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], seed: int = 0) -> Dat
     out = (
         out.withColumn("repeats", F.when(F.col("size") > 0, F.expr("quota div greatest(words, 1)")).otherwise(0))
         .withColumn("arc", F.pmod("quota", many))
-        .withColumn("from", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(many / BLOCK_WORDS)) * BLOCK_WORDS)
+        .withColumn("from", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(many / block_words)) * block_words)
     )
     # The remaining blocks are one stretch of the stream that may run over its end to its start.
     for k, shift in (("1", F.lit(0)), ("2", F.col("words"))):
@@ -125,15 +132,18 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], seed: int = 0) ->
     """The mixed corpus, with the columns of ``docs``: a row for every copy and excerpt taken.
 
     Excerpts, at most a few per shard, are cut at words; ``n_chars`` follows the text if present.
+    Other columns are carried along, whatever their names.
     """
     names, schema = docs.columns, docs.schema
-    planned = plan_mix(with_sizes(docs, seed), weights, seed)
+    # The plan adds columns of its own, so the documents' other columns travel under free names.
+    carried = [c if c in ("doc_id", "text", "source", "n_chars") else f"carried_{i}" for i, c in enumerate(names)]
+    planned = plan_mix(with_sizes(docs.toDF(*carried), seed), weights, seed)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             plan = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("size", "repeats", "from_1", "to_1", "from_2", "to_2")}
             whole = plan["repeats"] + sum((plan[f"to_{k}"] - plan[f"from_{k}"] == plan["size"]) & (plan["size"] > 0) for k in "12")
-            kept = batch.select(names)
+            kept = batch.select(carried).rename_columns(names)
             yield kept.take(pa.array(np.repeat(np.arange(len(whole)), whole)))
             for k in "12":
                 length = plan[f"to_{k}"] - plan[f"from_{k}"]

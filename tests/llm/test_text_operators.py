@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lookback.llm import licenses
@@ -14,7 +15,7 @@ from lookback.llm.decontaminate import contamination_report, remove_copied_passa
 from lookback.llm.language import fit_language_model, identify_language, keep_identified
 from lookback.llm.line_dedup import align, delete_repeated_lines
 from lookback.llm.main_text import main_text, minimum_cut
-from lookback.llm.mixing import capped_targets, mix_documents, plan_mix, sainte_lague, with_sizes
+from lookback.llm.mixing import capped_targets, mix_documents, plan_mix, sainte_lague, shard_counts, with_sizes
 from lookback.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from lookback.llm.range_coder import decode_ids, encode_ids
 from lookback.llm.surrogates import replace_personal_data
@@ -192,6 +193,13 @@ def test_the_mix_meets_its_targets(spark, texts):
     assert mixed.columns == docs.columns
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in rows)
     assert mix_documents(docs.limit(0), (1.0,)).count() == 0
+    # Columns named like those of the plan pass through, and three words are a corpus, too.
+    clashing = spark.createDataFrame([(1, "a b c", "s", 7, "x", 8)], "doc_id long, text string, source string, size long, shard string, words int")
+    assert [tuple(r) for r in mix_documents(clashing, (1.0,)).collect()] == [(1, "a b c", "s", 7, "x", 8)]
+
+
+def test_a_large_source_has_many_shards():
+    assert shard_counts(pd.Series([0, 1, 1_000_000, 4_800_000])).tolist() == [1, 1, 1, 5]
 
 
 def test_top_scores_equal_a_full_comparison(spark):
