@@ -21,6 +21,7 @@ from lookback.llm.near_duplicates import near_duplicate_groups
 from lookback.llm.surrogates import replace_personal_data
 from lookback.llm.token_files import read_token_files, write_token_files
 from lookback.llm.top_scores import top_scores
+from lookback.llm.word_scores import score_texts
 from lookback.session import fresh_dir
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -103,3 +104,10 @@ def delete_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under an n-gram model of nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(docs.select("doc_id", "text", unseen.alias("held_out")))
