@@ -10,6 +10,7 @@ that are left are compared with themselves at every lag.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,6 +109,18 @@ def _collapse(found: Words, text: int, runs: list[tuple[int, int, int]]) -> str:
     return b" ".join([bytes(data[a:b]) for a, b in spans]).decode()
 
 
+def _collapsed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """doc_id, runs and collapsed text of every row, a few megabytes of text at a time."""
+    for batch in chunks(batches):
+        found, runs = word_runs(batch.column("text"), least)
+        offsets = np.concatenate([[0], np.cumsum([len(own) for own in runs])])
+        parts = np.array([run for own in runs for run in own], np.int64).reshape(-1, 3)
+        fields = pa.StructArray.from_arrays([pa.array(parts[:, k]) for k in range(3)], ["start", "length", "period"])
+        texts = pa.array([_collapse(found, i, own) for i, own in enumerate(runs)], pa.string())
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), fields)
+        yield pa.record_batch([batch.column("doc_id"), lists, texts], ["doc_id", "runs", "text"])
+
+
 def collapse_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``runs``, and the text with every run collapsed.
 
@@ -116,36 +129,28 @@ def collapse_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     texts have no runs and an empty text. Repeated rows are separate documents; columns other than
     doc_id and text are left out.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found, runs = word_runs(batch.column("text"), least)
-            offsets = np.concatenate([[0], np.cumsum([len(own) for own in runs])])
-            parts = np.array([run for own in runs for run in own], np.int64).reshape(-1, 3)
-            fields = pa.StructArray.from_arrays([pa.array(parts[:, k]) for k in range(3)], ["start", "length", "period"])
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), fields),
-                    pa.array([_collapse(found, i, own) for i, own in enumerate(runs)], pa.string()),
-                ],
-                ["doc_id", "runs", "text"],
-            )
-
     chosen = docs.select(F.col("doc_id").cast("long"), "text")
-    return chosen.mapInArrow(collapse, f"doc_id long, runs {RUNS}, text string")
+    return chosen.mapInArrow(lambda batches: _collapsed(batches, least), f"doc_id long, runs {RUNS}, text string")
 
 
-def run_report(docs: DataFrame) -> DataFrame:
+def run_report(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Per document: its number of runs, its longest run, and checksums of all runs and of the collapsed text.
 
     The longest run is the first of those with the greatest length, then the one with the smallest
     period; ``exponent_milli`` is a thousand times its length in periods, rounded down. Without a
     run these four columns are null.
     """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The texts are checked here, since sending them on would cost more than finding the runs.
+        for batch in _collapsed(batches, least):
+            sums = [hashlib.sha256(text.as_py().encode()).hexdigest() for text in batch.column("text")]
+            yield batch.set_column(2, "collapsed_sha256", pa.array(sums, pa.string()))
+
     longest = "array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))"
-    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
-    found = collapse_runs(docs).withColumn("longest", F.expr(longest))
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    chosen = docs.select(F.col("doc_id").cast("long"), "text")
+    found = chosen.mapInArrow(check, f"doc_id long, runs {RUNS}, collapsed_sha256 string").withColumn("longest", F.expr(longest))
     return found.select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
@@ -154,5 +159,5 @@ def run_report(docs: DataFrame) -> DataFrame:
         (-F.col("longest.period")).alias("period"),
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.expr(lines), 256).alias("runs_sha256"),
-        F.sha2("text", 256).alias("collapsed_sha256"),
+        "collapsed_sha256",
     )
