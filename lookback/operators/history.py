@@ -223,6 +223,22 @@ def kept_history(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     )
 
 
+def kept_times(events: DataFrame, spec: LookbackSpec, anchor_table: DataFrame | None = None) -> DataFrame:
+    """The distinct times of kept events: ``user_id, decision_type, event_type, gap_ms``.
+
+    Repeated rows are one. The anchor is removed by counting: its group stays only if it holds
+    another row. The events are reduced before any shuffle.
+    """
+    hist = _history_rows(events, spec, anchor_table).filter(F.col("gap_ms") < F.lit(spec.horizon_ms))
+    anchor_like = ((F.col("gap_ms") == 0) & (F.col("event_type") == F.col("a_type"))).cast("int")
+    return (
+        hist.groupBy("user_id", F.col("a_type").alias("decision_type"), "event_type", "gap_ms")
+        .agg((F.count(F.lit(1)) - F.max(anchor_like)).alias("_n"))
+        .filter(F.col("_n") > 0)
+        .drop("_n")
+    )
+
+
 # Weights are summed as exact integers: each weight w is split into
 # hi = floor(w * 2^16) and lo = floor(frac(w * 2^16) * 2^32), both exact, and
 # the integer sums are turned back into one double with fixed operations.

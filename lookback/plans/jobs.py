@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lookback import session, spec as spec_mod
 from lookback.functions import utc_wall_clock
-from lookback.operators import approx, explore, features, history, models, reports, synthetic
+from lookback.operators import approx, explore, features, history, models, patterns, reports, revisions, synthetic
 from lookback.plans import analyze
 from lookback.sources import events as event_source
 from lookback.sources import logs
@@ -348,6 +348,20 @@ def approx_heavy_users(spark, folder):
     return approx.approx_heavy_users(_table(spark, folder, "user_events"))
 
 
+def pre_decision_patterns(spark, folder, spec_id=DEFAULT_SPEC_ID, min_share: float = 0.01):
+    """Ordered patterns of up to three event types before decisions, with their share of churners."""
+    return patterns.pre_decision_patterns(_events(spark, folder), _spec(spark, folder, spec_id), min_share)
+
+
+def report_revisions(spark, folder, spec_id=DEFAULT_SPEC_ID, cutoff=None):
+    """Rows of the totals that events received since ``cutoff`` (default: the last 7 days) changed."""
+    events = _events(spark, folder, keep=("received_at",))
+    if cutoff is None:
+        newest = _table(spark, folder, "user_events").agg(F.max("received_at").alias("newest"))
+        cutoff = newest.select(F.col("newest") - F.expr("interval 7 days")).first()[0]
+    return revisions.report_revisions(events, _spec(spark, folder, spec_id), F.col("received_at") < F.lit(cutoff))
+
+
 # ---- models -------------------------------------------------------------------------------------
 
 def churn_naive_bayes(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | None = None):
@@ -364,6 +378,34 @@ def churn_naive_bayes(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | Non
     )
 
 
+def churn_model_backtest(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """How well the churn model, fitted on earlier weeks, foretells each week's churns."""
+    events, spec = _events(spark, folder), _spec(spark, folder, spec_id)
+    latest = session.materialize(history.latest_decision(events, spec))
+    return models.naive_bayes_backtest(latest, session.materialize(features.event_counts(events, spec)))
+
+
+def score_undecided_users(spark, folder, spec_id=DEFAULT_SPEC_ID, as_of_ms: int | None = None, out_dir: str | None = None):
+    """Churn scores of all users who have not decided by ``as_of_ms`` (default: the latest event).
+
+    The model is fitted on the users who have, and stored beside the scores, which carry the time.
+    """
+    events, spec = _events(spark, folder), _spec(spark, folder, spec_id)
+    if as_of_ms is None:
+        as_of_ms = events.agg(F.coalesce(F.max("t_ms"), F.lit(0))).first()[0]
+    past = events.filter(F.col("t_ms") <= as_of_ms)
+    latest = session.materialize(history.latest_decision(past, spec))
+    fitted = models.naive_bayes_model(latest, session.materialize(features.event_counts(past, spec)))
+    target = out_dir or session.fresh_dir(spark, "undecided_users")
+    stored = []
+    for name, table in zip(("priors", "likelihoods"), fitted):
+        table.write.parquet(f"{target}/{name}")
+        stored.append(spark.read.schema(table.schema).parquet(f"{target}/{name}"))
+    scores = models.score_undecided_users(past, spec, as_of_ms, *stored)
+    scores.withColumn("as_of", F.timestamp_millis(F.lit(as_of_ms))).write.parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores").select("user_id", "n", "p_churn")
+
+
 def churn_absorption_probability(spark, folder, spec_id=DEFAULT_SPEC_ID):
     """Per event type, the chance that a user in it ends in each decision."""
     transitions = event_transition_counts(spark, folder, spec_id)
