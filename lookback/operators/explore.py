@@ -218,13 +218,15 @@ def event_transition_counts(events: DataFrame, spec: LookbackSpec) -> DataFrame:
     before decisions, then type) followed by the anchor. Rows that tie in the
     order share their type, so the counts are fixed.
     """
-    from lookback.operators.history import history_before_decision
+    from lookback.operators.history import history_before_decision, latest_decision
 
+    events = events.select("user_id", "t_ms", "event_type")
     hist = history_before_decision(events, spec)
     steps = hist.select(
         "user_id", "t_ms", "event_type", is_decision(spec).alias("_dec"), F.col("decision_type"), F.lit(False).alias("_anchor")
     )
-    anchor_rows = hist.select("user_id", "decision_ms", "decision_type").distinct().select(
+    # An anchor without a history pairs with nothing.
+    anchor_rows = latest_decision(events, spec).select(
         "user_id",
         F.col("decision_ms").alias("t_ms"),
         F.col("decision_type").alias("event_type"),

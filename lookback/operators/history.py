@@ -172,30 +172,31 @@ def _history_rows(events: DataFrame, spec_or_types, anchor_table: DataFrame | No
     )
 
 
-def _drop_one_anchor_row(hist: DataFrame) -> DataFrame:
-    """Remove exactly one copy of each user's anchor row, keep everything else."""
-    is_anchor = (
-        (F.col("t_ms") == F.col("a_ms"))
-        & (F.col("event_type") == F.col("a_type"))
-        & _event_id(hist).eqNullSafe(F.col("a_eid"))
-    )
-    others = hist.filter(~is_anchor)
-    # Decisions at one instant may differ in their payload only; one row of each user goes, not one
-    # of each kind. A user has only a handful.
-    copies = hist.filter(is_anchor)
-    first = Window.partitionBy("user_id").orderBy(*[c for c in ("payload",) if c in hist.columns] or [F.lit(0)])
-    extra = copies.withColumn("_copy", F.row_number().over(first)).filter(F.col("_copy") > 1).drop("_copy")
-    return others.unionByName(extra)
-
-
 def history_before_decision(events: DataFrame, spec_or_types) -> DataFrame:
     """Every history row of each deciding user, however old, with ``decision_ms`` and ``gap_ms``.
 
     Events after the anchor, the anchor itself and users without a decision
     give no rows; rows tied with the anchor have gap 0.
+
+    The anchor table holds each user's whole anchor row and how often it
+    occurs. The join leaves all of these copies out, and all but one come back
+    from that small table, so the events are scanned and joined once.
     """
-    hist = _drop_one_anchor_row(_history_rows(events, spec_or_types))
-    return hist.withColumnRenamed("a_ms", "decision_ms").withColumnRenamed("a_type", "decision_type").drop("a_eid")
+    columns = ["t_ms", "event_type", *[c for c in events.columns if c not in ("user_id", "t_ms", "event_type")]]
+    copies = events.filter(is_decision(spec_or_types)).groupBy("user_id", *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    whole = session.materialize(copies.groupBy("user_id").agg(F.max(F.struct(*columns, "_copies")).alias("_anchor")))
+    is_anchor = F.lit(True)
+    for c in columns:
+        is_anchor = is_anchor & F.col(c).eqNullSafe(F.col(f"_anchor.{c}"))
+    others = attach_anchors(events, whole).filter((F.col("t_ms") <= F.col("_anchor.t_ms")) & ~is_anchor)
+    again = whole.select("user_id", "_anchor", F.explode(F.expr("sequence(1, _anchor._copies)")).alias("_copy")).filter("_copy > 1")
+    again = again.select("user_id", *[F.col(f"_anchor.{c}") for c in columns], "_anchor")
+    return others.select(*again.columns).union(again).select(
+        *events.columns,
+        F.col("_anchor.t_ms").alias("decision_ms"),
+        F.col("_anchor.event_type").alias("decision_type"),
+        (F.col("_anchor.t_ms") - F.col("t_ms")).cast("long").alias("gap_ms"),
+    )
 
 
 def bucket_by_gap(history: DataFrame, spec: LookbackSpec) -> DataFrame:

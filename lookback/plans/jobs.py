@@ -147,13 +147,13 @@ def latest_decision(spark, folder, spec_id=DEFAULT_SPEC_ID):
 
 def history_before_decision(spark, folder, spec_id=DEFAULT_SPEC_ID):
     """Every event at or before each user's anchor, with its gap, without a horizon."""
-    hist = history.history_before_decision(_events(spark, folder), _spec(spark, folder, spec_id))
+    hist = history.history_before_decision(_events(spark, folder).drop("payload"), _spec(spark, folder, spec_id))
     return hist.select("event_id", "user_id", "event_type", "decision_type", "decision_ms", "gap_ms")
 
 
 def kept_history(spark, folder, spec_id=DEFAULT_SPEC_ID):
     """The history inside the horizon, with gap, bucket and age weight per row."""
-    kept = history.kept_history(_events(spark, folder), _spec(spark, folder, spec_id))
+    kept = history.kept_history(_events(spark, folder).drop("payload"), _spec(spark, folder, spec_id))
     return kept.select("event_id", "user_id", "event_type", "decision_type", "gap_ms", "bucket", "weight")
 
 
@@ -196,7 +196,11 @@ def stage_counts(spark, folder, spec_id=DEFAULT_SPEC_ID):
 
 def preview_profiles(spark, folder, spec_id=DEFAULT_SPEC_ID, n: int = 100):
     """The totals of the first users by id, as a quick look at a run."""
-    return features.preview_profiles(user_profiles(spark, folder, spec_id), n)
+    events = _events(spark, folder)
+    # Only the users shown are profiled.
+    shown = events.select("user_id").distinct().orderBy("user_id").limit(n)
+    theirs = history.attach_anchors(events, shown)
+    return features.preview_profiles(features.user_profiles(theirs, _spec(spark, folder, spec_id)), n)
 
 
 def format_totals(spark, folder, spec_id=DEFAULT_SPEC_ID):
@@ -209,11 +213,15 @@ def format_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
     return reports.format_timeline(dense_timeline(spark, folder, spec_id))
 
 
-def analyze_event_table(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | None = None, on_malformed="drop"):
-    """The whole look-back over the event table, written as typed tables and text reports."""
+def analyze_event_table(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str | None = None, on_malformed="drop",
+                        num_partitions: int | None = None):
+    """The whole look-back over the event table, written as typed tables and text reports.
+
+    ``num_partitions`` sets the number of files of each text report.
+    """
     target = out_dir or session.fresh_dir(spark, "analyze_event_table")
     return analyze.analyze_event_table(
-        _table(spark, folder, "user_events"), _spec(spark, folder, spec_id), target, on_malformed
+        _table(spark, folder, "user_events"), _spec(spark, folder, spec_id), target, on_malformed, num_partitions
     )
 
 
@@ -440,11 +448,15 @@ def draw_event_types(spark, folder, events_per_user: int = SYNTH_E, drift_start:
 
 
 def synthesize_event_log(spark, folder, out_dir: str | None = None, events_per_user: int = SYNTH_E,
-                         drift_start: int = SYNTH_S, seed: int = SYNTH_SEED):
-    """A labelled synthetic event log written as text lines, and its rows."""
+                         drift_start: int = SYNTH_S, seed: int = SYNTH_SEED, num_churn: int | None = None,
+                         decision_ts=synthetic.DEFAULT_DECISION_TS):
+    """A labelled synthetic event log written as text lines, and its rows.
+
+    ``num_churn`` users (default: a share) churn at ``decision_ts``, all others renew then.
+    """
     rows = synthetic.synthesize_event_log(
         _table(spark, folder, "subscribers"), _table(spark, folder, "type_weights"),
-        None, events_per_user, drift_start, seed,
+        num_churn, events_per_user, drift_start, seed, decision_ts,
     )
     rows = session.materialize(rows)
     target = out_dir or session.fresh_dir(spark, "synthesize_event_log")
