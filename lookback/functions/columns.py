@@ -69,7 +69,7 @@ def parse_log_time(text) -> Column:
     return F.when(c.rlike(LOG_TIME_PATTERN), F.when(in_range, ts))
 
 
-def aging_weight(gap_ms, aging_ms: int, rate: float) -> Column:
+def aging_weight(gap_ms, aging_ms: int | Column, rate: float | Column) -> Column:
     """Age weight of an event ``gap_ms`` before the decision.
 
     ``gap / (1 + rate * floor(gap / U))``: 0 at gap 0 and rising in a
@@ -77,8 +77,8 @@ def aging_weight(gap_ms, aging_ms: int, rate: float) -> Column:
     integer division is a floor.
     """
     g = _col(gap_ms)
-    steps = F.floor(g / F.lit(int(aging_ms)))
-    return g.cast("double") / (F.lit(1.0) + F.lit(float(rate)) * steps.cast("double"))
+    steps = F.floor(g / F.lit(aging_ms))
+    return g.cast("double") / (F.lit(1.0) + F.lit(rate).cast("double") * steps.cast("double"))
 
 
 def md5_uniform(*parts) -> Column:

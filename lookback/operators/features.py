@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookback.operators.history import sparse_history, summed_weight
+from lookback.operators.history import sparse_history, sparse_history_by_spec, summed_weight
 from lookback.spec import LookbackSpec
 
 
@@ -65,16 +65,24 @@ def analyze_decisions(events: DataFrame, spec: LookbackSpec, anchor_table: DataF
     ``history.anchors``) can be passed to share it between specs with the
     same decision types.
     """
-    sparse = _sparse(events, spec, anchor_table)
+    return _totals_and_counts(_sparse(events, spec, anchor_table))
+
+
+def analyze_decisions_by_spec(events: DataFrame, specs: dict[int, LookbackSpec]) -> DataFrame:
+    """``analyze_decisions`` for many specs, with ``spec_id`` in front; see ``sparse_history_by_spec``."""
+    return _totals_and_counts(sparse_history_by_spec(events, specs), "spec_id")
+
+
+def _totals_and_counts(sparse: DataFrame, *keys: str) -> DataFrame:
     return (
-        sparse.groupBy("user_id", "event_type")
+        sparse.groupBy(*keys, "user_id", "event_type")
         .agg(
             F.sum("n").cast("long").alias("n"),
             summed_weight().alias("weight"),
             F.max("last_bucket").alias("last_bucket"),
             F.collect_list(F.struct(F.col("bucket"), F.col("n"))).alias("_entries"),
         )
-        .select("user_id", "event_type", "n", "weight", _dense_counts("_entries", "last_bucket").alias("counts"))
+        .select(*keys, "user_id", "event_type", "n", "weight", _dense_counts("_entries", "last_bucket").alias("counts"))
     )
 
 

@@ -290,24 +290,55 @@ def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFram
     subtracting one from its own group (its weight is 0), so no row needs a
     unique id. At most ``types * (N + 3)`` groups per user leave a map task.
     """
-    hist = _history_rows(events, spec, anchor_table)
-    overflow = spec.last_kept_bucket + 1
-    bucket = F.least(F.floor(F.col("gap_ms") / F.lit(spec.bucket_ms)), F.lit(overflow)).cast("long")
+    return _reduce_history(_history_rows(events, spec, anchor_table), _spec_columns(spec))
+
+
+def _spec_columns(spec: LookbackSpec) -> dict[str, Column]:
+    return {
+        "width": F.lit(spec.bucket_ms), "last": F.lit(spec.last_kept_bucket),
+        "unit": F.lit(spec.aging_ms), "rate": F.lit(float(spec.aging_rate)),
+    }
+
+
+def sparse_history_by_spec(events: DataFrame, specs: dict[int, LookbackSpec]) -> DataFrame:
+    """``sparse_history`` for many specs, with ``spec_id`` in front.
+
+    Specs with the same decision types share one scan and one join: each
+    history row is repeated for them on its way into the aggregation, which
+    reduces the rows before any shuffle.
+    """
+    shared: dict[tuple[str, ...], dict[int, LookbackSpec]] = {}
+    for spec_id, spec in specs.items():
+        shared.setdefault(spec.decision_types, {})[spec_id] = spec
+    out = None
+    for types, own in shared.items():
+        rows = [F.struct(F.lit(i).alias("spec_id"), *[c.alias(k) for k, c in _spec_columns(spec).items()]) for i, spec in own.items()]
+        hist = _history_rows(events, types).withColumn("_spec", F.explode(F.array(*rows))).withColumn("spec_id", F.col("_spec.spec_id"))
+        part = _reduce_history(hist, {k: F.col(f"_spec.{k}") for k in ("width", "last", "unit", "rate")}, "spec_id")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _reduce_history(hist: DataFrame, spec: dict[str, Column], *keys: str) -> DataFrame:
+    """Sparse history of rows with anchors, for each value of ``keys`` (see ``sparse_history``)."""
+    bucket = F.least(F.floor(F.col("gap_ms") / spec["width"]), spec["last"] + 1).cast("long")
     anchor_like = ((F.col("t_ms") == F.col("a_ms")) & (F.col("event_type") == F.col("a_type"))).cast("int")
-    weight = F.when(bucket <= spec.last_kept_bucket, aging_weight("gap_ms", spec.aging_ms, spec.aging_rate))
+    weight = F.when(bucket <= spec["last"], aging_weight("gap_ms", spec["unit"], spec["rate"]))
     hi, lo = weight_parts(F.coalesce(weight, F.lit(0.0)))
     grouped = (
         hist.select(
+            *keys,
             "user_id",
             F.col("a_type").alias("decision_type"),
             F.col("a_ms").alias("decision_ms"),
             "event_type",
             bucket.alias("bucket"),
+            spec["last"].alias("_last"),
             anchor_like.alias("_anchor"),
             hi.alias("_hi"),
             lo.alias("_lo"),
         )
-        .groupBy("user_id", "decision_type", "decision_ms", "event_type", "bucket")
+        .groupBy(*keys, "user_id", "decision_type", "decision_ms", "event_type", "bucket", "_last")
         .agg(
             (F.count(F.lit(1)) - F.max("_anchor")).alias("n"),
             F.sum(F.col("_hi").cast(PART_SUM_TYPE)).alias("_whi"),
@@ -315,10 +346,11 @@ def sparse_history(events: DataFrame, spec: LookbackSpec, anchor_table: DataFram
         )
         .filter(F.col("n") > 0)
     )
-    per_user = Window.partitionBy("user_id")
+    per_user = Window.partitionBy(*keys, "user_id")
     return (
-        grouped.withColumn("last_bucket", F.least(F.max("bucket").over(per_user), F.lit(spec.last_kept_bucket)))
-        .filter(F.col("bucket") <= spec.last_kept_bucket)
+        grouped.withColumn("last_bucket", F.least(F.max("bucket").over(per_user), F.col("_last")))
+        .filter(F.col("bucket") <= F.col("_last"))
+        .drop("_last")
         .withColumn("weight", weight_from_parts(F.col("_whi"), F.col("_wlo")))
     )
 

@@ -2,8 +2,10 @@
 
 import os
 
-from lookback.operators import history
-from lookback.plans import jobs
+import pytest
+
+from lookback.operators import history, reports
+from lookback.plans import analyze, jobs
 
 
 def test_reports_are_written_in_the_files_asked_for(spark, data_dir, tmp_path):
@@ -26,3 +28,20 @@ def test_history_joins_the_events_once(spark, data_dir):
     hist = history.history_before_decision(jobs._events(spark, folder), jobs._spec(spark, folder))
     plan = hist._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [event_id") == 1 and plan.count("Join") == 1
+
+
+def test_all_specs_scan_the_events_once_per_decision_list(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    raw, specs = jobs._table(spark, folder, "user_events"), jobs._table(spark, folder, "analysis_specs")
+    lists = {spec.decision_types for _, spec in analyze.valid_specs(specs)}
+    plan = analyze.analyze_all_specs(raw, specs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [event_id") == len(lists) < len(analyze.valid_specs(specs))
+
+
+def test_contradicting_reports_are_refused(spark):
+    rows = [("a", "x", 3, 1.0, [1, 2]), ("a", "y", 1, 0.0, [0, 1])]
+    schema = "user_id string, event_type string, n long, weight double, counts array<long>"
+    reports.require_sound(spark.createDataFrame(rows, schema))
+    for bad in (("a", "z", 2, 1.0, [1, 0]), ("a", "z", 1, 1.0, [1]), ("a", "z", 1, float("nan"), [1, 0])):
+        with pytest.raises(ValueError, match="inconsistent"):
+            reports.require_sound(spark.createDataFrame([*rows, bad], schema))
