@@ -65,15 +65,16 @@ def analyze_decisions(events: DataFrame, spec: LookbackSpec, anchor_table: DataF
     ``history.anchors``) can be passed to share it between specs with the
     same decision types.
     """
-    return _totals_and_counts(_sparse(events, spec, anchor_table))
+    return totals_and_counts(_sparse(events, spec, anchor_table))
 
 
 def analyze_decisions_by_spec(events: DataFrame, specs: dict[int, LookbackSpec]) -> DataFrame:
     """``analyze_decisions`` for many specs, with ``spec_id`` in front; see ``sparse_history_by_spec``."""
-    return _totals_and_counts(sparse_history_by_spec(events, specs), "spec_id")
+    return totals_and_counts(sparse_history_by_spec(events, specs), "spec_id")
 
 
-def _totals_and_counts(sparse: DataFrame, *keys: str) -> DataFrame:
+def totals_and_counts(sparse: DataFrame, *keys: str) -> DataFrame:
+    """Totals and timelines of a sparse history, for each value of ``keys``."""
     return (
         sparse.groupBy(*keys, "user_id", "event_type")
         .agg(

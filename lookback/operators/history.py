@@ -321,11 +321,24 @@ def sparse_history_by_spec(events: DataFrame, specs: dict[int, LookbackSpec]) ->
 
 def _reduce_history(hist: DataFrame, spec: dict[str, Column], *keys: str) -> DataFrame:
     """Sparse history of rows with anchors, for each value of ``keys`` (see ``sparse_history``)."""
+    return with_extent(_history_cells(hist, spec, *keys), *keys)
+
+
+def history_cells(hist: DataFrame, spec: LookbackSpec, whole: bool = True) -> DataFrame:
+    """Counts and weight parts per user, type and bucket, the overflow bucket included.
+
+    ``whole`` tells that ``hist`` holds all rows of its users, the anchor among them, which is then
+    left out. Cells of further rows can be added to them; ``with_extent`` finishes the sums.
+    """
+    return _history_cells(hist, _spec_columns(spec), whole=whole)
+
+
+def _history_cells(hist: DataFrame, spec: dict[str, Column], *keys: str, whole: bool = True) -> DataFrame:
     bucket = F.least(F.floor(F.col("gap_ms") / spec["width"]), spec["last"] + 1).cast("long")
     anchor_like = ((F.col("t_ms") == F.col("a_ms")) & (F.col("event_type") == F.col("a_type"))).cast("int")
     weight = F.when(bucket <= spec["last"], aging_weight("gap_ms", spec["unit"], spec["rate"]))
     hi, lo = weight_parts(F.coalesce(weight, F.lit(0.0)))
-    grouped = (
+    return (
         hist.select(
             *keys,
             "user_id",
@@ -340,15 +353,19 @@ def _reduce_history(hist: DataFrame, spec: dict[str, Column], *keys: str) -> Dat
         )
         .groupBy(*keys, "user_id", "decision_type", "decision_ms", "event_type", "bucket", "_last")
         .agg(
-            (F.count(F.lit(1)) - F.max("_anchor")).alias("n"),
+            (F.count(F.lit(1)) - F.max("_anchor") * int(whole)).alias("n"),
             F.sum(F.col("_hi").cast(PART_SUM_TYPE)).alias("_whi"),
             F.sum(F.col("_lo").cast(PART_SUM_TYPE)).alias("_wlo"),
         )
         .filter(F.col("n") > 0)
     )
+
+
+def with_extent(cells: DataFrame, *keys: str) -> DataFrame:
+    """The sparse history of summed cells: the overflow bucket only tells how long a timeline is."""
     per_user = Window.partitionBy(*keys, "user_id")
     return (
-        grouped.withColumn("last_bucket", F.least(F.max("bucket").over(per_user), F.col("_last")))
+        cells.withColumn("last_bucket", F.least(F.max("bucket").over(per_user), F.col("_last")))
         .filter(F.col("bucket") <= F.col("_last"))
         .drop("_last")
         .withColumn("weight", weight_from_parts(F.col("_whi"), F.col("_wlo")))

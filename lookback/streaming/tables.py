@@ -29,6 +29,11 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     versions = [v for v in _versions(spark, table) if before is None or v < before]
     return versions[-1] if versions else None

@@ -52,7 +52,28 @@ def test_decision_reports_stream(spark, data_dir):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     raw = run_stream(spark, folder, lambda s: lookback.start_decision_reports(spark, s, SPEC, out, ckpt))
     batch = features.analyze_decisions(event_source.normalize_event_table(raw), SPEC)
-    totals = tables.read_latest(spark, f"{out}/totals", lookback.TOTALS_SCHEMA)
-    timeline = tables.read_latest(spark, f"{out}/timeline", lookback.TIMELINE_SCHEMA)
-    assert_same_rows(totals.collect(), batch.select("user_id", "event_type", "n", "weight").collect())
-    assert_same_rows(timeline.collect(), batch.select("user_id", "event_type", "counts").collect())
+    assert_same_rows(lookback.read_decision_reports(spark, out).collect(), batch.collect())
+
+
+def test_old_events_are_read_only_for_moved_anchors(spark, monkeypatch):
+    watched, out, ckpt = (tempfile.mkdtemp() for _ in range(3))
+    columns = "event_id long, user_id string, t long, event_type string"
+    read, reads = lookback.stored_events, []
+    monkeypatch.setattr(lookback, "stored_events", lambda *args: reads.append(args[2]) or read(*args))
+    parts = [
+        [(1, "a", 10, "Call"), (2, "a", 5000, "Churn"), (3, "b", 7, "SMS")],
+        [(4, "a", 4000, "Call"), (2, "a", 5000, "Churn"), (5, "a", 3, "Renew"), (6, "b", 8, "SMS"), (7, "a", 9000, "SMS")],
+        [(8, "a", 9000, "Renew"), (9, "b", 8, "Call")],
+        [(10, "a", 9000, "Call"), (11, "c", 1, "Churn")],
+    ]
+    for k, part in enumerate(parts):
+        rows = spark.createDataFrame(part, columns).select(
+            "event_id", "user_id", F.timestamp_millis("t").alias("ts"), "event_type", F.lit("").alias("payload")
+        )
+        rows.coalesce(1).write.parquet(f"{watched}/part={k}")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{watched}/part=*")
+        lookback.start_decision_reports(spark, stream, SPEC, out, ckpt).awaitTermination()
+        everything = spark.read.schema(rows.schema).parquet(*[f"{watched}/part={i}" for i in range(k + 1)])
+        expected = features.analyze_decisions(event_source.normalize_event_table(everything), SPEC)
+        assert_same_rows(lookback.read_decision_reports(spark, out).collect(), expected.collect())
+        assert len(reads) == [1, 1, 2, 3][k]
