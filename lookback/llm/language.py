@@ -7,7 +7,6 @@ each language against its relatives picks the language. They are trained on a bo
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +37,6 @@ FAMILIES = {
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters keep their (small) byte, bytes beyond ASCII stay, anything else is a gap.
 _CODES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 97 and b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -161,7 +159,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for whole in chunks(batches, most=_CHUNK_BYTES):
             for batch in _rows(whole):
                 texts = batch.column("text")
-                lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()])
+                lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()])
                 if shared.value.families:
                     names, scores = shared.value.predict(texts)
                 else:

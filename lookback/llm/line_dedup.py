@@ -23,6 +23,7 @@ from lookback.session import materialize
 
 #: Words a shared passage needs at least to be deleted.
 BLOCK_WORDS = 10
+SPACES = " \t\x0b\x0c\r"
 #: Odd, so that it has an inverse among 64-bit numbers.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -99,12 +100,15 @@ def shared_lines(earlier: list[int], later: list[int], words: list[int], least:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, lines, words): hashes and word counts of every line, white space at its ends aside."""
-    lines = F.transform(F.split("text", "\n"), lambda x: F.trim(x))
+    """(row, doc_id, lines, words): hashes and word counts of every line, white space at its ends aside.
+
+    A word is a run of anything but white space, so any number of spaces or tabs separates two words.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)))
     return docs.select(
         "row", "doc_id",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.when(x != "", F.length(x) - F.length(F.translate(x, " ", "")) + 1).otherwise(0)).alias("words"),
+        F.transform(lines, lambda x: F.size(F.array_remove(F.split(F.translate(x, SPACES, " " * len(SPACES)), " "), ""))).alias("words"),
     )
 
 

@@ -49,6 +49,8 @@ SYLLABLES = {"latin": "ba be da de fa ga ka la le li lo ma me mi na ne ni ra re
              "cyrillic": "ба ве га да ле ли ма ми на не ни ра ре ри ро са се та те ти".split()}
 ENDINGS = {("latin", "man"): "n", ("latin", "woman"): "a", ("cyrillic", "man"): "н", ("cyrillic", "woman"): "я"}
 PEOPLE = ("man", "woman", "person")
+#: Draws of a stand-in before it may grow by a character.
+LENGTH_ATTEMPTS = 4
 #: Kinds that are written with various separators, and these.
 GROUPED, SEPARATORS = ("iban", "card", "phone", "id"), " .-()+"
 #: Calling codes, of which none begins another.
@@ -72,11 +74,16 @@ def _same_format(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
 
+def _growth(attempt: int) -> int:
+    """Characters by which stand-ins are longer than their values: none, unless all of their length are in use."""
+    return attempt // LENGTH_ATTEMPTS
+
+
 def _name(word: Column, key: str, attempt: int, script: str, ending: str) -> Column:
     """A made-up name that depends on the word alone, so a surname is the same wherever it occurs."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), F.lower(word)), 512)
     parts = F.array(*[F.lit(s) for s in SYLLABLES[script]])
-    syllables = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.element_at(parts, F.pmod(_byte(digest, i), F.lit(len(SYLLABLES[script]))) + 1))
+    syllables = F.transform(F.sequence(F.lit(0), F.lit(3 + _growth(attempt))), lambda i: F.element_at(parts, F.pmod(_byte(digest, i), F.lit(len(SYLLABLES[script]))) + 1))
     return F.initcap(F.concat(F.array_join(syllables, ""), F.lit(ending)))
 
 
@@ -97,7 +104,9 @@ def _person(value: Column, key: str, attempt: int, kind: str) -> Column:
 def _stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), value), 512)
     ending = F.regexp_extract(value, r"\.[^.@]*$", 0)  # an e-mail address keeps its top-level domain
-    email = F.concat(_same_format(F.expr("substring(value, 1, length(value) - length(regexp_extract(value, '\\\\.[^.@]*$', 0)))"), digest), ending)
+    address = F.expr("substring(value, 1, length(value) - length(regexp_extract(value, '\\\\.[^.@]*$', 0)))")
+    email = F.concat(_same_format(F.concat(F.lit("x" * _growth(attempt)), address), digest), ending)
+    value = F.concat(value, F.lit("0" * _growth(attempt)))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.pmod(_byte(digest, i), F.lit(254)) + 1).cast("string")), ".")
     country = F.regexp_extract(value, _COUNTRY, 0)
     phone = F.concat(country, _same_format(F.substring(value, F.length(country) + 1, F.length(value)), digest))
@@ -107,9 +116,9 @@ def _stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
         .when(kind == "ip", octets)
         .when(kind == "phone", phone)
         .when(kind == "token", token)
-        .when(kind == "man", _person(value, key, attempt, "man"))
-        .when(kind == "woman", _person(value, key, attempt, "woman"))
-        .when(kind == "person", _person(value, key, attempt, "person"))
+        .when(kind == "man", _person(F.col("value"), key, attempt, "man"))
+        .when(kind == "woman", _person(F.col("value"), key, attempt, "woman"))
+        .when(kind == "person", _person(F.col("value"), key, attempt, "person"))
         .otherwise(_same_format(value, digest))
     )
 
@@ -126,7 +135,9 @@ def _grouped(value: Column, drawn: Column) -> Column:
         before = F.length(F.translate(F.substring(value, F.lit(1), i), SEPARATORS, ""))
         return F.when(F.lit(SEPARATORS).contains(c), c).otherwise(F.substring(F.ltrim(drawn, F.lit("+")), before + 1, F.lit(1)))
 
-    return F.array_join(F.transform(F.split(value, ""), place), "")
+    # A stand-in that had to grow is longer than the value.
+    rest = F.substring(F.ltrim(drawn, F.lit("+")), F.length(F.translate(value, SEPARATORS, "")) + 1, F.length(drawn))
+    return F.concat(F.array_join(F.transform(F.split(value, ""), place), ""), rest)
 
 
 def stand_ins(values: DataFrame, key: str) -> DataFrame:

@@ -27,7 +27,7 @@ from lookback.session import materialize
 #: Words of a sequence, with the one that it predicts. Each further order adds shuffled data.
 ORDER = 2
 #: A block is closed at so many words; a longer text makes a longer block.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 600_000
 #: Sequences that a bucket of counts holds at most, on average.
 BUCKET_SEQUENCES = 4_000_000
 #: Added to the count of every single word, and of one unknown word.

@@ -18,7 +18,7 @@ from lookback.llm.main_text import main_text, minimum_cut
 from lookback.llm.mixing import capped_targets, mix_documents, plan_mix, sainte_lague, shard_counts, with_sizes
 from lookback.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from lookback.llm.range_coder import decode_ids, encode_ids
-from lookback.llm.surrogates import replace_personal_data
+from lookback.llm.surrogates import replace_personal_data, stand_ins
 from lookback.llm.token_files import read_token_files, write_token_files
 from lookback.llm.top_scores import top_scores
 
@@ -232,6 +232,24 @@ def test_shared_passages_go_from_the_later_document(spark):
     assert got == {1: (f"{passage}\nfirst", 0), 2: ("new\nlast", 2), 3: (None, 0), 4: ("", 0), 5: ("first", 0), None: ("alone", 0)}
 
 
+def test_words_are_what_white_space_separates(spark):
+    eleven = "\t".join("one two three four five six seven eight nine ten eleven".split())
+    rows = [(1, f"x{' ' * 10}y\n{eleven}\r\nend\r"), (2, f"new\nx{' ' * 10}y\n\t{eleven}\nlast")]
+    got = {r.doc_id: r.text for r in delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1] and got[2] == "new\nlast"
+    spaced = [(1, f"x{' ' * 10}y\nmore"), (2, f"new\nx{' ' * 10}y")]
+    assert {r.text for r in delete_repeated_lines(spark.createDataFrame(spaced, "doc_id long, text string")).collect()} == {t for _, t in spaced}
+
+
+def test_short_addresses_never_run_out_of_stand_ins(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    addresses = [f"{a}@{b}.co" for a in letters for b in letters][:450]  # 676 exist
+    found = stand_ins(spark.createDataFrame([(a,) for a in addresses], "value string"), "made-up key").collect()
+    new = {r.stand_in for r in found}
+    assert len(found) == len(new) == 450 and not new & set(addresses)
+    assert all(re.fullmatch(r"[a-z]+@[a-z]\.co", x) for x in new)
+
+
 def test_every_passage_of_an_earlier_document_goes(spark):
     draw = random.Random(7)
     lines = ["", "", "one", "two words", "three short words", "just five words in here", "a line that has as many as ten words itself"]
