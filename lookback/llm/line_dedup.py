@@ -104,12 +104,15 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
     A word is a run of anything but white space, so any number of spaces or tabs separates two words.
     """
-    lines = F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)))
-    return docs.select(
-        "row", "doc_id",
-        F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.size(F.array_remove(F.split(F.translate(x, SPACES, " " * len(SPACES)), " "), ""))).alias("words"),
-    )
+    split = F.split("text", "\n")
+    # Most texts have single spaces only, where trimming and counting are much cheaper.
+    odd = F.col("text").contains("  ")
+    for space in SPACES[1:]:
+        odd = odd | F.col("text").contains(space)
+    lines = F.when(odd, F.transform(split, lambda x: F.btrim(x, F.lit(SPACES)))).otherwise(F.transform(split, lambda x: F.trim(x)))
+    spread = F.transform(lines, lambda x: F.size(F.array_remove(F.split(F.translate(x, SPACES, " " * len(SPACES)), " "), "")))
+    single = F.transform(lines, lambda x: F.when(x != "", F.length(x) - F.length(F.translate(x, " ", "")) + 1).otherwise(0))
+    return docs.select("row", "doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.when(odd, spread).otherwise(single).alias("words"))
 
 
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

@@ -72,10 +72,11 @@ def find_sequences(stream: np.ndarray, vocabulary: np.ndarray, order: int) -> li
         if size > 2:  # no sequence spans two texts
             before[1:][stream[:-1] == END] = -1
         ends = np.flatnonzero(before >= 0)
-        _, first, kind = np.unique(before[ends] * len(vocabulary) + stream[ends], return_index=True, return_inverse=True)
+        names, kind = np.unique(before[ends] * len(vocabulary) + stream[ends], return_inverse=True)
         at = np.full(len(stream), -1)
         at[ends] = kind
-        place = ends[first]
+        place = np.empty(len(names), np.int64)
+        place[kind] = ends
         hashes = mix(found[-1].hashes[before[place]] * _STEP + vocabulary[stream[place]] + np.uint64(size))
         found.append(Sequences(at, place, hashes))
     return found
