@@ -27,6 +27,7 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*\"[^\"]*+\"|=\s*'[^']*+'|[^>])*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+_UNFINISHED_TAG = re.compile(r"<[a-z/!?][^>]*\Z", re.IGNORECASE)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article main section div nav header footer aside form ul ol dl table blockquote figure details dialog body menu".split())
 
@@ -34,6 +35,8 @@ _CONTAINERS = frozenset("article main section div nav header footer aside form u
 TAG_EVIDENCE = {"article": 40, "main": 40, "nav": -120, "footer": -120, "aside": -120, "form": -120, "header": -120, "dialog": -120, "menu": -120}
 HINTED_BOILERPLATE, HINTED_CONTENT = -120, 20
 BASE, PER_WORD, MOST_WORDS, LINKED, HEADING = -15, 1, 40, -40, 5
+#: Linked text tells less inside an article, whose lists and notes often consist of links.
+LINKED_IN_ARTICLE = -15
 NEAR, SAME_CONTAINER = 5, 10
 
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -41,7 +44,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s
 _BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:nav(?:bar|igation)?|menu|foot(?:er)?|(?:site|page|top)-?header|masthead|side-?bar|aside|complementary|banner|contentinfo|ads?|advert\w*|"
     r"sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|alert|pop-?up|modal|overlay|newsletter|subscri\w*|sign-?up|log-?in|search|shar(?:e|ing)|"
-    r"social|related|recommend\w*|comments?|disqus|repl(?:y|ies)|breadcrumbs?|pag(?:er|ination)|(?<!elementor-)widget|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])"
+    r"social|related|recommend\w*|comments?|disqus|repl(?:y|ies)|respon(?:d|ses)|breadcrumbs?|pag(?:er|ination)|(?<!elementor-)widget|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])"
 )
 _CONTENT = re.compile(r"(?:^|[^a-z])(?:article|content|post|entry|story|main|prose|text)(?:$|[^a-z]|body)")
 
@@ -176,7 +179,7 @@ def text_blocks(page: str) -> list[Block]:
                 elements.append(_element(block.element, tag, mark["attributes"], stack[-1][2]))
                 block.element = len(elements) - 1
     if at < len(page):
-        block.parts.append(page[at:])
+        block.parts.append(_UNFINISHED_TAG.sub("", page[at:]))
     close()
     _weigh(elements, blocks)
     return blocks
@@ -236,13 +239,19 @@ def minimum_cut(costs: list[int], edges: dict[tuple[int, int], int]) -> list[boo
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in order, one to a line. Null and empty pages have none."""
+    """The article of a page: its blocks in order, one to a line. Null and empty pages have none.
+
+    If no block looks like content, as on a page of one short sentence, those stay that nothing
+    marks as boilerplate and that are not mostly links.
+    """
     blocks = text_blocks(page or "")
-    costs = []
+    costs, plain = [], []
     for block in blocks:
-        raw = sum(map(len, block.parts))
+        raw = max(sum(map(len, block.parts)), 1)
         words = min(block.text.count(" ") + 1, MOST_WORDS)
-        costs.append(BASE + block.evidence + PER_WORD * words + LINKED * block.linked // max(raw, 1) + HEADING * block.heading)
+        linked = LINKED_IN_ARTICLE if block.evidence >= TAG_EVIDENCE["article"] else LINKED
+        costs.append(BASE + block.evidence + PER_WORD * words + linked * block.linked // raw + HEADING * block.heading)
+        plain.append(block.evidence >= 0 and 2 * block.linked < raw)
     edges: dict[tuple[int, int], int] = {}
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):
@@ -252,7 +261,8 @@ def main_text(page: str | None) -> str:
             pair = last[block.container], i
             edges[pair] = edges.get(pair, 0) + SAME_CONTAINER
         last[block.container] = i
-    return "\n".join(block.text for block, content in zip(blocks, minimum_cut(costs, edges)) if content)
+    labels = minimum_cut(costs, edges)
+    return "\n".join(block.text for block, content in zip(blocks, labels if any(labels) else plain) if content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lookback.llm import licenses
 from lookback.llm.decontaminate import contamination_report, remove_copied_passages
@@ -156,6 +157,16 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert main_text(page) == told, page
 
 
+def test_links_and_short_pages_stay_and_responses_go():
+    # Made-up pages.
+    told = "This is the story of a list that held nothing but one link, and of the article around it."
+    page = f"""<article><p>{told}</p><ul><li><a href="/x">The link</a></li></ul>
+    <section class='responses'><p>{told} I was there and saw it all with my own eyes, said a reader.</p></section></article>"""
+    assert main_text(page) == f"{told}\nThe link"
+    assert main_text("<nav><a href='/'>Home</a></nav><p>Gone fishing.</p><footer>Me</footer>") == "Gone fishing."
+    assert main_text("<nav><a href='/'>Home</a></nav><p><a href='/a'>More</a></p><footer>Me</footer>") == ""
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)
     words = {"en": "the and of with that this", "de": "der und mit nicht das ist", "fr": "le des avec que dans est", "es": "el los con que por está"}
@@ -214,6 +225,24 @@ def test_top_scores_equal_a_full_comparison(spark):
     assert top_scores(table.where("vec_id < 5"), table.where("vec_id = 0"), 9).count() == 4
 
 
+def test_large_components_are_multiplied_exactly(spark):
+    draw = random.Random(8)
+    vectors = {i: [draw.randint(-9, 9) for _ in range(4)] for i in range(40)}
+    vectors[40] = [(1 << 59) + 1, -(1 << 59), 3, (1 << 58) + 7]  # its own square fits no long, but is never asked for
+    vectors[41] = [(1 << 58) + 3, 5]
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, vector array<long>")
+    vectors[41] += [0, 0]
+    queries = [q for q in range(40) if all(abs(sum(a * b for a, b in zip(v, vectors[q]))) < 1 << 63 for v in vectors.values())]
+    expected = []
+    for q in queries:
+        best = sorted((-sum(a * b for a, b in zip(v, vectors[q])), i) for i, v in vectors.items() if i != q)[:5]
+        expected += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert len(queries) > 10
+    assert sorted(map(tuple, top_scores(table, table.where(F.col("vec_id").isin(queries)), 5).collect())) == expected
+    with pytest.raises(Exception, match="exceeds the range"):
+        top_scores(table, table.where("vec_id >= 40"), 5).collect()
+
+
 def test_alignment_keeps_order_and_content():
     draw = random.Random(6)
     for _ in range(300):
