@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lookback import session, spec as spec_mod
 from lookback.functions import utc_wall_clock
-from lookback.operators import approx, explore, features, history, models, patterns, reports, revisions, synthetic
+from lookback.operators import approx, explore, features, history, models, patterns, reports, retention, revisions, snapshots, synthetic
 from lookback.plans import analyze
 from lookback.sources import events as event_source
 from lookback.sources import logs
@@ -339,6 +339,19 @@ def pre_decision_silence(spark, folder, spec_id=DEFAULT_SPEC_ID):
     return explore.pre_decision_silence(_events(spark, folder), _spec(spark, folder, spec_id))
 
 
+def plan_retention_curve(spark, folder):
+    """The share of each plan's subscribers that stays up to each contract age."""
+    return retention.plan_retention_curve(_table(spark, folder, "user_events"), _table(spark, folder, "subscribers"))
+
+
+def churn_odds_like_for_like(spark, folder, spec_id=DEFAULT_SPEC_ID):
+    """Events that go with a later churn among subscribers of the same plan, market and contract year."""
+    events = event_source.normalize_event_table(event_source.dedupe_events(_table(spark, folder, "user_events")))
+    events, spec = session.materialize(events.drop("payload")), _spec(spark, folder, spec_id)
+    latest = session.materialize(history.latest_decision(events, spec))
+    return retention.churn_odds_like_for_like(latest, features.event_counts(events, spec), _table(spark, folder, "subscribers"))
+
+
 # ---- estimates ----------------------------------------------------------------------------------
 
 def approx_distinct_users_per_type(spark, folder, spec_id=DEFAULT_SPEC_ID):
@@ -393,6 +406,15 @@ def churn_model_backtest(spark, folder, spec_id=DEFAULT_SPEC_ID):
     return models.naive_bayes_backtest(latest, session.materialize(features.event_counts(events, spec)))
 
 
+def churn_training_snapshots(spark, folder, spec_id: int = 3, label_days: int = 30, out_dir: str | None = None):
+    """What was known about each user every Monday and what they decided next, stored by date."""
+    events = _events(spark, folder, keep=("received_at",)).drop("payload")
+    target = out_dir or session.fresh_dir(spark, "training_snapshots")
+    table = snapshots.churn_training_snapshots(events, _spec(spark, folder, spec_id), label_days)
+    table.hint("rebalance", F.col("snapshot_date")).write.partitionBy("snapshot_date").parquet(target)
+    return spark.read.schema(snapshots.SNAPSHOTS).parquet(target).select("snapshot_date", "user_id", "totals", "label")
+
+
 def score_undecided_users(spark, folder, spec_id=DEFAULT_SPEC_ID, as_of_ms: int | None = None, out_dir: str | None = None):
     """Churn scores of all users who have not decided by ``as_of_ms`` (default: the latest event).
 

@@ -94,6 +94,13 @@ def row_count(df: DataFrame) -> int:
     return int(known) if known is not None else df.count()
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if there is no such folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
+
+
 def require_new_folder(spark: SparkSession, path: str) -> None:
     """Raise FileExistsError if ``path`` exists."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -24,18 +24,12 @@ from lookback.sources.events import dedupe_events
 MOST_PARTS = 4
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
-
-
 def date_parts(spark: SparkSession, store: str) -> tuple[dict[str, list[str]], list[str]]:
     """The folders that make up each date now, by date folder, and those that newer ones replace."""
     live: dict[str, list[str]] = {}
     replaced: list[str] = []
-    for run in _children(spark, store):  # run numbers have leading zeros, so names sort by age
-        inside = _children(spark, f"{store}/{run}") if run.startswith("run=") else []
+    for run in session.list_folder(spark, store):  # run numbers have leading zeros, so names sort by age
+        inside = session.list_folder(spark, f"{store}/{run}") if run.startswith("run=") else []
         if "_SUCCESS" not in inside:
             continue
         for date in (name for name in inside if name.startswith("event_date=")):
@@ -64,7 +58,7 @@ def read_events(spark: SparkSession, store: str, schema: StructType) -> DataFram
 
 def _write(rows: DataFrame, store: str, kind: str) -> None:
     spark = rows.sparkSession
-    runs = [name for name in _children(spark, store) if name.startswith("run=")]
+    runs = [name for name in session.list_folder(spark, store) if name.startswith("run=")]
     number = 1 + max((int(name[4:14]) for name in runs), default=0)
     # Rebalancing gives a date few files, and splits a date that most rows belong to.
     rows.hint("rebalance", F.col("event_date")).write.partitionBy("event_date").parquet(f"{store}/run={number:010d}-{kind}")
