@@ -507,24 +507,23 @@ def synthetic_round_trip(spark, folder, spec_id=DEFAULT_SPEC_ID, out_dir: str |
     return result
 
 
-def _feature_table(spark, folder, spec_id):
-    events, spec = _events(spark, folder), _spec(spark, folder, spec_id)
-    sparse = session.materialize(history.sparse_history(events, spec))
-    latest = history.latest_decision(events, spec)
-    totals = features.event_weights(sparse, spec)
-    return session.materialize(
-        models.user_feature_table(latest, totals, sparse, spec.last_kept_bucket + 1)
-    )
+def _deciders(spark, folder, spec):
+    """The latest decisions and the sparse history before them, both stored."""
+    events = _events(spark, folder)
+    return session.materialize(history.latest_decision(events, spec)), session.materialize(history.sparse_history(events, spec))
 
 
 def churn_classifier(spark, folder, spec_id=DEFAULT_SPEC_ID):
-    """A logistic-regression churn model on the totals, scoring every decider."""
-    return models.churn_classifier(_feature_table(spark, folder, spec_id))
+    """A logistic-regression churn model on totals and timelines, scoring every decider."""
+    latest, sparse = _deciders(spark, folder, _spec(spark, folder, spec_id))
+    return models.churn_classifier(latest, session.materialize(models.look_back_features(sparse)))
 
 
 def user_timeline_clusters(spark, folder, spec_id=DEFAULT_SPEC_ID, k: int = 4):
     """Deciders grouped by the shape of their pre-decision timelines."""
-    return models.user_timeline_clusters(_feature_table(spark, folder, spec_id), k)
+    spec = _spec(spark, folder, spec_id)
+    latest, sparse = _deciders(spark, folder, spec)
+    return models.user_timeline_clusters(session.materialize(models.timeline_shapes(latest, sparse, spec.last_kept_bucket + 1)), k)
 
 
 def decision_cohort_timeline(spark, folder, spec_id=DEFAULT_SPEC_ID):
