@@ -29,7 +29,7 @@ def start_log_ingest(
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = reader.text(watched).select(F.regexp_replace("value", "\\r\\z", "").alias("value"))
+    lines = reader.text(watched).select(logs.without_carriage_return("value").alias("value"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = logs.classify_lines(batch).persist()

@@ -48,3 +48,15 @@ def test_clusters_are_stable_and_cover_deciders(spark, sf001):
     assert set(first.values()) <= set(range(4)) and len(set(first.values())) > 1
     kept_users = {r.user_id for r in jobs.event_weights(spark, sf001).select("user_id").distinct().collect()}
     assert set(first) == kept_users
+
+
+def test_log_text_is_read_once(spark, tmp_path):
+    from lookback.plans import analyze
+    from lookback.spec import LookbackSpec
+
+    # Log lines made up for the test.
+    log = tmp_path / "log.txt"
+    log.write_text("a,1/5/2026 9:03:07,Call,1\r\na,1/5/2026 9:04:07,Churn,\nshort,1/5/2026 9:04:07,Call\n")
+    result, _ = analyze.analyze_log_files(spark, str(log), LookbackSpec(("Churn",), 3600, 3, 3600))
+    log.unlink()
+    assert [(r.user_id, r.event_type, r.n) for r in result.collect()] == [("a", "Call", 1)]
