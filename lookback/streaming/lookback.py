@@ -69,23 +69,24 @@ def start_decision_reports(
         rows = event_source.require_well_formed(batch, "drop").select(
             "event_id", "user_id", "ts", "event_type", "payload",
             tables.user_bucket("user_id", buckets).alias("ub"), F.lit(batch_id).alias("batch"),
-        ).persist()
-        try:
-            _write_batch(rows, f"{out_dir}/store", "ub", "batch")
-            events = event_source.normalize_event_table(rows, "drop")
-            users = _merge_anchors(spark, events, spec, out_dir, batch_id)
-            moved = users.filter("moved").drop("moved")
-            _write_batch(moved.withColumn("batch", F.lit(batch_id)), f"{out_dir}/anchors", "batch")
-            # Anchors that stay: the batch's own rows are added, a copy of the anchor as well.
-            settled = history._history_rows(events, spec, users.filter("not moved").drop("moved"))
-            cells = history.history_cells(settled, spec, whole=False)
-            ubs = [r[0] for r in moved.select(tables.user_bucket("user_id", buckets)).distinct().collect()]
-            if ubs:
-                earlier = event_source.normalize_event_table(stored_events(spark, out_dir, ubs, batch_id), "drop")
-                cells = cells.unionByName(history.history_cells(history._history_rows(earlier, spec, moved), spec))
-            _write_batch(cells.withColumn("batch", F.lit(batch_id)), f"{out_dir}/cells", "batch")
-        finally:
-            rows.unpersist()
+        )
+        _write_batch(rows, f"{out_dir}/store", "ub", "batch")
+        # The stored rows are read back: each step then reads only the columns that it needs.
+        own = f"{out_dir}/store/ub=*/batch={batch_id}"
+        if not tables.matches(spark, own):
+            return
+        events = event_source.normalize_event_table(spark.read.schema(rows.drop("ub", "batch").schema).parquet(own), "drop")
+        users = _merge_anchors(spark, events, spec, out_dir, batch_id)
+        moved = users.filter("moved").drop("moved")
+        _write_batch(moved.withColumn("batch", F.lit(batch_id)), f"{out_dir}/anchors", "batch")
+        # Anchors that stay: the batch's own rows are added, a copy of the anchor as well.
+        settled = history._history_rows(events, spec, users.filter("not moved").drop("moved"))
+        cells = history.history_cells(settled, spec, whole=False)
+        ubs = [r[0] for r in moved.select(tables.user_bucket("user_id", buckets)).distinct().collect()]
+        if ubs:
+            earlier = event_source.normalize_event_table(stored_events(spark, out_dir, ubs, batch_id), "drop")
+            cells = cells.unionByName(history.history_cells(history._history_rows(earlier, spec, moved), spec))
+        _write_batch(cells.withColumn("batch", F.lit(batch_id)), f"{out_dir}/cells", "batch")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -113,7 +114,9 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _merge_anchors(spark: SparkSession, events: DataFrame, spec: LookbackSpec, out_dir: str, batch_id: int) -> DataFrame:
     """The anchors of the users in ``events`` after this batch, and whether it ``moved`` them."""
-    touched = events.groupBy("user_id").agg(F.max(_anchor(spec)).alias("new"))
+    # Only decisions are sorted for their latest; the users of the batch are found by hashing.
+    latest = events.filter(history.is_decision(spec)).groupBy("user_id").agg(F.max(F.struct(F.col("t_ms").alias("t"), F.col("event_type").alias("type"))).alias("new"))
+    touched = events.select("user_id").distinct().join(latest, "user_id", "left")
     known = _read_batches(spark, f"{out_dir}/anchors", ANCHORS_SCHEMA).filter(F.col("batch") < batch_id)
     known = known.groupBy("user_id").agg(F.max(F.struct(F.col("a_ms").alias("t"), F.col("a_type").alias("type"))).alias("old"))
     both = touched.join(known, "user_id", "left").withColumn("anchor", F.greatest("old", "new")).filter("anchor is not null")
@@ -123,10 +126,6 @@ def _merge_anchors(spark: SparkSession, events: DataFrame, spec: LookbackSpec, o
     ))
 
 
-def _anchor(spec: LookbackSpec):
-    return F.when(history.is_decision(spec), F.struct(F.col("t_ms").alias("t"), F.col("event_type").alias("type")))
-
-
 def stored_events(spark: SparkSession, out_dir: str, ubs: list[int], batch_id: int) -> DataFrame:
     """The raw rows of some user buckets up to a micro-batch; only their folders are listed and read."""
     store = f"{out_dir}/store"

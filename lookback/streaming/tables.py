@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has a name of this pattern."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(where))
+
+
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     versions = [v for v in _versions(spark, table) if before is None or v < before]
     return versions[-1] if versions else None

@@ -77,3 +77,17 @@ def test_old_events_are_read_only_for_moved_anchors(spark, monkeypatch):
         expected = features.analyze_decisions(event_source.normalize_event_table(everything), SPEC)
         assert_same_rows(lookback.read_decision_reports(spark, out).collect(), expected.collect())
         assert len(reads) == [1, 1, 2, 3][k]
+
+
+def test_reports_pass_over_a_batch_without_well_formed_rows(spark):
+    watched, out, ckpt = (tempfile.mkdtemp() for _ in range(3))
+    # Events made up for the test; those of the first batch lack a user.
+    columns = "event_id long, user_id string, t long, event_type string"
+    batches = [[(1, None, 0, "Call")], [(2, "u", 0, "Call"), (3, "u", 60, "Churn")]]
+    for k, rows in enumerate(batches):
+        part = spark.createDataFrame(rows, columns).select(
+            "event_id", "user_id", F.timestamp_seconds("t").alias("ts"), "event_type", F.lit("").alias("payload"))
+        part.coalesce(1).write.parquet(f"{watched}/chunk={k}")
+        stream = spark.readStream.schema(part.schema).parquet(f"{watched}/chunk=*")
+        lookback.start_decision_reports(spark, stream, SPEC, out, ckpt).awaitTermination()
+        assert lookback.read_decision_reports(spark, out).count() == k
