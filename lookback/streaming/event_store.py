@@ -72,13 +72,16 @@ def merge_delivery(delivery: DataFrame, store: str, most_parts: int = MOST_PARTS
     Null ids count as one id. Delivering rows again changes nothing.
     """
     spark, schema = delivery.sparkSession, delivery.schema
-    dated = dedupe_events(delivery).withColumn("event_date", F.to_date(utc_wall_clock("ts")))
-    dated = session.materialize(dated)
+    date = F.to_date(utc_wall_clock("ts"))
     # The dates of a delivery are a few days; their folders are named as Spark names them.
-    dates = {f"event_date={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in dated.select(F.col("event_date").cast("string")).distinct().collect()}
+    dates = {f"event_date={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in delivery.select(date.cast("string")).distinct().collect()}
     live, _ = date_parts(spark, store)
-    stored = _read(spark, store, [f for d in sorted(dates) for f in live.get(d, [])], schema).select(F.col("event_id").alias("stored_id"))
-    fresh = session.materialize(dated.join(stored, F.col("event_id").eqNullSafe(F.col("stored_id")), "left_anti"))
+    stored = _read(spark, store, [f for d in sorted(dates) for f in live.get(d, [])], schema).select("event_id")
+    # Joined by plain equality, the rows stay where removing copies has put them. It never finds null ids.
+    fresh = dedupe_events(delivery).join(stored, "event_id", "left_anti").select(*schema.names, date.alias("event_date"))
+    if not stored.filter("event_id is null").isEmpty():
+        fresh = fresh.filter("event_id is not null")
+    fresh = session.materialize(fresh)
     added = session.row_count(fresh)
     if added:
         _write(fresh, store, "new")
@@ -86,7 +89,7 @@ def merge_delivery(delivery: DataFrame, store: str, most_parts: int = MOST_PARTS
     crowded = [f for d in sorted(dates) if len(live.get(d, [])) > most_parts for f in live[d]]
     if crowded:
         _write(_read(spark, store, crowded, schema), store, "all")
-    session.discard(dated, fresh)
+    session.discard(fresh)
     return added
 
 

@@ -86,3 +86,19 @@ def test_anchor_moves_do_not_depend_on_the_cuts(spark, tmp_path, cuts):
         anchor_moves.start_anchor_moves(stream, spec, f"{tmp_path}/moves", f"{tmp_path}/checkpoint").awaitTermination()
     got = {r.user_id: (r.moves, r.rows_reread) for r in anchor_moves.read_anchor_moves(spark, f"{tmp_path}/moves").collect()}
     assert got == expected and max(m for m, _ in expected.values()) > 1
+
+
+def test_only_rows_that_the_store_lacks_are_stored_on_the_way(spark, tmp_path, monkeypatch):
+    stored, materialize = [], event_store.session.materialize
+
+    def counted(df):
+        done = materialize(df)
+        stored.append(event_store.session.row_count(done))
+        return done
+
+    monkeypatch.setattr(event_store.session, "materialize", counted)
+    delivery = spark.createDataFrame(made_up_rows(100), EVENTS).cache()
+    added = event_store.merge_delivery(delivery, f"{tmp_path}/store")
+    assert added == delivery.select("event_id").distinct().count()
+    assert event_store.merge_delivery(delivery, f"{tmp_path}/store") == 0
+    assert sum(stored) == added
