@@ -32,7 +32,9 @@ def start_log_ingest(
     lines = reader.text(watched).select(logs.without_carriage_return("value").alias("value"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = logs.classify_lines(batch).persist()
+        # Files differ much in length, so their lines are dealt evenly before they are parsed.
+        even = batch.repartition(spark.sparkContext.defaultParallelism)
+        classified = logs.classify_lines(even).persist()
         try:
             classified.filter(F.col("reason").isNull()).select("user_id", "ts", "event_type", "payload").write.mode(
                 "overwrite"

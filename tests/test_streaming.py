@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lookback.operators import features, history
 from lookback.sources import events as event_source
 from lookback.spec import LookbackSpec
-from lookback.streaming import lookback, tables
+from lookback.streaming import ingest, lookback, tables
 
 from compare import assert_same_rows
 
@@ -91,3 +91,15 @@ def test_reports_pass_over_a_batch_without_well_formed_rows(spark):
         stream = spark.readStream.schema(part.schema).parquet(f"{watched}/chunk=*")
         lookback.start_decision_reports(spark, stream, SPEC, out, ckpt).awaitTermination()
         assert lookback.read_decision_reports(spark, out).count() == k
+
+
+def test_lines_of_a_long_log_file_are_parsed_by_many_tasks(spark, tmp_path):
+    # Log lines made up for the test.
+    lines = spark.range(0, 4000, 1, 1).selectExpr("concat('u', id, ',1/5/2026 9:03:07,Call,', id) AS value")
+    lines.write.text(f"{tmp_path}/logs")
+    events = f"{tmp_path}/events"
+    ingest.start_log_ingest(spark, f"{tmp_path}/logs", events, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    found = spark.read.parquet(events)
+    assert sorted(r.user_id for r in found.collect()) == sorted(f"u{i}" for i in range(4000))
+    parts = found.groupBy(F.input_file_name()).count().collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) < 2 * 4000 / len(parts)
