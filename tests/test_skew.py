@@ -91,3 +91,18 @@ def test_log_ingest_stream_lands_every_line_once(spark):
     assert sorted(r.reason for r in quarantine.collect()) == ["fields", "fields", "time", "time"]
     expected = logs.events_from_lines(spark, [v.rstrip("\r") for lines in files.values() for v in lines], "drop")
     assert collect(events.select("user_id", "ts", "event_type", "payload")) == collect(expected)
+
+
+def test_many_specs_share_small_tasks(spark, monkeypatch):
+    events = skewed_events(spark).coalesce(1)
+    specs = {1: SPEC, 2: LookbackSpec(("Churn", "Renew"), 60, 5, 300), 3: LookbackSpec(("Churn",), 3600, 3, 60)}
+    monkeypatch.setattr(history, "SPREAD_ROWS", 1000)
+    repeated, reduce = [], history._reduce_history
+    monkeypatch.setattr(history, "_reduce_history", lambda hist, *args: repeated.append(hist) or reduce(hist, *args))
+    got = collect(features.analyze_decisions_by_spec(events, specs))
+    monkeypatch.undo()
+    expected = [(i, *r) for i, spec in specs.items() for r in collect(features.analyze_decisions(events, spec))]
+    assert got == sorted(expected)
+    assert len(repeated) == 2
+    for hist in repeated:
+        assert hist.select(F.spark_partition_id()).distinct().count() > 1
