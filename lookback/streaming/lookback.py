@@ -60,17 +60,17 @@ def start_decision_reports(
 ) -> StreamingQuery:
     """Maintain totals and timelines from a stream of raw events; ``read_decision_reports`` reads them.
 
-    ``<out_dir>/store`` holds the well-formed rows, partitioned by ``ub`` (user bucket) and then
-    ``batch``; ``anchors`` and ``cells`` hold what each micro-batch added. A replayed micro-batch
-    replaces its own folders, so restarts neither lose nor double-count rows.
+    ``<out_dir>/store`` holds user, time and type of the well-formed rows, partitioned by ``ub`` (user
+    bucket) and then ``batch``; ``anchors`` and ``cells`` hold what each micro-batch added. A replayed
+    micro-batch replaces its own folders, so restarts neither lose nor double-count rows.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = event_source.require_well_formed(batch, "drop").select(
-            "event_id", "user_id", "ts", "event_type", "payload",
-            tables.user_bucket("user_id", buckets).alias("ub"), F.lit(batch_id).alias("batch"),
+            "user_id", "ts", "event_type", tables.user_bucket("user_id", buckets).alias("ub"), F.lit(batch_id).alias("batch")
         )
-        _write_batch(rows, f"{out_dir}/store", "ub", "batch")
+        # Rebalancing gives each folder few files, and many to one that holds most rows.
+        _write_batch(rows.hint("rebalance", F.col("ub")), f"{out_dir}/store", "ub", "batch")
         # The stored rows are read back: each step then reads only the columns that it needs.
         own = f"{out_dir}/store/ub=*/batch={batch_id}"
         if not tables.matches(spark, own):
@@ -100,8 +100,6 @@ CELLS_SCHEMA = (
 
 
 def _write_batch(rows: DataFrame, path: str, *folders: str) -> None:
-    # Rebalancing gives each folder few files, and many to one that holds most rows.
-    rows = rows.hint("rebalance", F.col(folders[0]))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
@@ -127,7 +125,7 @@ def _merge_anchors(spark: SparkSession, events: DataFrame, spec: LookbackSpec, o
 
 
 def stored_events(spark: SparkSession, out_dir: str, ubs: list[int], batch_id: int) -> DataFrame:
-    """The raw rows of some user buckets up to a micro-batch; only their folders are listed and read."""
+    """The stored rows of some user buckets up to a micro-batch; only their folders are listed and read."""
     store = f"{out_dir}/store"
     found = spark.read.option("basePath", store).parquet(*[f"{store}/ub={u}" for u in sorted(ubs)])
     return found.filter(F.col("batch") <= batch_id).drop("ub", "batch")

@@ -93,6 +93,17 @@ def test_reports_pass_over_a_batch_without_well_formed_rows(spark):
         assert lookback.read_decision_reports(spark, out).count() == k
 
 
+def test_reports_keep_only_what_they_need_of_a_row(spark, tmp_path):
+    # Events made up for the test.
+    rows = spark.createDataFrame([(1, "u", 0, "Call"), (2, "u", 60, "Churn")], "event_id long, user_id string, t long, event_type string")
+    rows = rows.select("event_id", "user_id", F.timestamp_seconds("t").alias("ts"), "event_type", F.lit("long note").alias("payload"))
+    rows.write.parquet(f"{tmp_path}/arriving")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arriving")
+    lookback.start_decision_reports(spark, stream, SPEC, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert set(spark.read.parquet(f"{tmp_path}/out/store").columns) == {"user_id", "ts", "event_type", "ub", "batch"}
+    assert [(r.event_type, r.n) for r in lookback.read_decision_reports(spark, f"{tmp_path}/out").collect()] == [("Call", 1)]
+
+
 def test_lines_of_a_long_log_file_are_parsed_by_many_tasks(spark, tmp_path):
     # Log lines made up for the test.
     lines = spark.range(0, 4000, 1, 1).selectExpr("concat('u', id, ',1/5/2026 9:03:07,Call,', id) AS value")
